@@ -198,3 +198,174 @@ def play_type_labels(plays: DataFrame, linked: DataFrame) -> DataFrame:
              .select("gameId", "playId", F.coalesce("_type", F.lit(MISSING_LABEL)).alias("PlayType")))
     vocab = fit_vocabularies(typed, ["PlayType"])["PlayType"]
     return typed.withColumn("label", code_of(F.col("PlayType"), vocab))
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------
+
+def _inputs(spark, data_dir: str, *names: str) -> list[DataFrame]:
+    from playframe.sources.tables import read_table
+
+    return [read_table(spark, data_dir, n) for n in names]
+
+
+def job_link_feed_to_plays(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return link_feed_to_plays(pbp, plays)
+
+
+def job_running_anya(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return running_anya(pbp, plays, carry="global")
+
+
+def job_running_anya_team_carry(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return running_anya(pbp, plays, carry="team")
+
+
+def job_feed_link_audit(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return feed_link_audit(pbp, plays)
+
+
+def job_play_type_labels(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return play_type_labels(plays, link_feed_to_plays(pbp, plays))
+
+
+def job_anya_median(spark, data_dir: str) -> DataFrame:
+    from playframe.operators.stats import exact_median
+
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    median, n = exact_median(running_anya(pbp, plays), "ANYA")
+    return spark.createDataFrame([(median, n)], "anya_median double, n bigint")
+
+
+def job_anya_median_approx(spark, data_dir: str) -> DataFrame:
+    from playframe.operators.stats import approx_median
+
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    median, n = approx_median(running_anya(pbp, plays), "ANYA", rank_error=0.01)
+    return spark.createDataFrame([(None if median is None else float(median), n)], "anya_median double, n bigint")
+
+
+# Reference SQL (DuckDB) over views named like the input tables.
+_CLOCK_SQL = ("lpad(CAST({c} AS VARCHAR), CAST(greatest(length(CAST({c} AS VARCHAR)), 2) AS INTEGER), '0')")
+LINKED_FEED_SQL = f"""
+linked AS (
+  SELECT f.*, p.playId
+  FROM (
+    SELECT k.*, CAST(k.GameId AS VARCHAR) || '-' || CAST(k.Quarter AS VARCHAR) || '-' || k.GameClock AS joinId
+    FROM (
+      SELECT *, {_CLOCK_SQL.format(c='Minute')} || ':' || {_CLOCK_SQL.format(c='Second')} AS GameClock
+      FROM pbp
+      WHERE PlayType IS NOT NULL AND PlayType NOT IN ('KICK OFF', 'TIMEOUT', 'NO PLAY', 'EXTRA POINT',
+        'TWO-POINT CONVERSION', 'CLOCK STOP', 'PENALTY', 'EXCEPTION')
+    ) k
+  ) f
+  JOIN plays p
+    ON f.joinId = CAST(p.gameId AS VARCHAR) || '-' || CAST(p.quarter AS VARCHAR) || '-' || p.gameClock
+),
+per_play AS (
+  SELECT GameId, playId, min(PlayType) AS t FROM linked GROUP BY GameId, playId
+),
+next_play AS (
+  SELECT GameId, playId, lead(t) OVER (PARTITION BY GameId ORDER BY playId NULLS FIRST) AS NextPlay FROM per_play
+),
+linked_next AS (
+  SELECT l.*, n.NextPlay FROM linked l JOIN next_play n
+    ON l.GameId IS NOT DISTINCT FROM n.GameId AND l.playId = n.playId
+)"""
+
+LINK_FEED_TO_PLAYS_SQL = f"WITH {LINKED_FEED_SQL}\nSELECT * FROM linked_next"
+
+# Spark sorts nulls first in ascending order; the reference SQL says so explicitly.
+_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in (
+    "playId", "PlayType", "Yards", "OffenseTeam", "DefenseTeam", "IsSack", "IsPass", "IsTouchdown", "IsInterception"))
+_RUN = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+
+
+def anya_sql(carry: str, base_ctes: str = LINKED_FEED_SQL, base: str = "linked_next") -> str:
+    """Reference SQL for running ANY/A over the relation ``base`` defined in ``base_ctes``."""
+    # One row number per game fixes a single order for every window, as the Spark job does.
+    off = f"PARTITION BY GameId, OffenseTeam ORDER BY seq {_RUN}"
+    dfn = f"PARTITION BY GameId, DefenseTeam ORDER BY seq {_RUN}"
+    gp = "PlayType = 'PASS' AND Yards > 0"
+    if carry == "team":
+        yards = (f"coalesce(sum(CASE WHEN {gp} THEN Yards END) OVER ({off}), 0) AS ANYA_PASSING_YARDS, "
+                 f"coalesce(sum(CASE WHEN IsSack = 1 THEN abs(Yards) END) OVER ({dfn}), 0) AS ANYA_SACK_YARDS")
+        inner = f"SELECT *, {yards} FROM ordered"
+        fill = "ANYA_PASSING_YARDS, ANYA_SACK_YARDS"
+    else:
+        inner = (f"SELECT *, CASE WHEN {gp} THEN sum(CASE WHEN {gp} THEN Yards END) OVER ({off}) END AS pr, "
+                 f"CASE WHEN IsSack = 1 THEN sum(CASE WHEN IsSack = 1 THEN abs(Yards) END) OVER ({dfn}) END AS sr "
+                 "FROM ordered")
+        glob = f"ORDER BY GameId NULLS FIRST, seq {_RUN}"
+        fill = (f"coalesce(last_value(pr IGNORE NULLS) OVER ({glob}), 0) AS ANYA_PASSING_YARDS, "
+                f"coalesce(last_value(sr IGNORE NULLS) OVER ({glob}), 0) AS ANYA_SACK_YARDS")
+    return f"""WITH {base_ctes},
+ordered AS (SELECT *, row_number() OVER (PARTITION BY GameId ORDER BY {_ORDER_SQL}) AS seq FROM {base}),
+y AS ({inner}),
+s AS (
+  SELECT *, {fill},
+    sum(IsSack) OVER ({dfn}) AS ANYA_SACKS,
+    sum(IsTouchdown) OVER ({off}) AS ANYA_TD_SUM,
+    sum(IsInterception) OVER ({off}) AS ANYA_IT_SUM,
+    sum(IsPass) OVER ({off}) AS ANYA_PASS_ATTEMPTS
+  FROM y
+)
+SELECT GameId, playId, OffenseTeam, DefenseTeam, PlayType,
+  CAST(ANYA_PASSING_YARDS AS BIGINT) AS ANYA_PASSING_YARDS, CAST(ANYA_SACK_YARDS AS BIGINT) AS ANYA_SACK_YARDS,
+  CAST(ANYA_SACKS AS BIGINT) AS ANYA_SACKS, CAST(ANYA_TD_SUM AS BIGINT) AS ANYA_TD_SUM,
+  CAST(ANYA_IT_SUM AS BIGINT) AS ANYA_IT_SUM, CAST(ANYA_PASS_ATTEMPTS AS BIGINT) AS ANYA_PASS_ATTEMPTS,
+  CASE WHEN ANYA_PASS_ATTEMPTS + ANYA_SACKS > 0
+       THEN (ANYA_PASSING_YARDS + 20 * ANYA_TD_SUM - 45 * ANYA_IT_SUM - ANYA_SACK_YARDS)::DOUBLE
+            / (ANYA_PASS_ATTEMPTS + ANYA_SACKS)
+       ELSE 6.0 END AS ANYA
+FROM s"""
+
+
+RUNNING_ANYA_SQL = anya_sql("global")
+RUNNING_ANYA_TEAM_CARRY_SQL = anya_sql("team")
+
+ANYA_MEDIAN_SQL = f"""WITH a AS ({RUNNING_ANYA_SQL})
+SELECT median(ANYA)::DOUBLE AS anya_median, count(ANYA)::BIGINT AS n FROM a"""
+
+PLAY_TYPE_LABELS_SQL = f"""WITH {LINKED_FEED_SQL},
+typed AS (
+  SELECT p.gameId, p.playId, coalesce(m.t, '0') AS PlayType
+  FROM plays p LEFT JOIN per_play m ON m.GameId = p.gameId AND m.playId = p.playId
+),
+vocab AS (SELECT PlayType, (row_number() OVER (ORDER BY PlayType) - 1)::INTEGER AS label
+          FROM (SELECT DISTINCT PlayType FROM typed))
+SELECT t.gameId, t.playId, t.PlayType, v.label FROM typed t JOIN vocab v USING (PlayType)"""
+
+FEED_LINK_AUDIT_SQL = f"""WITH {LINKED_FEED_SQL},
+playable AS (
+  SELECT *, {_CLOCK_SQL.format(c='Minute')} || ':' || {_CLOCK_SQL.format(c='Second')} AS GameClock2
+  FROM pbp WHERE PlayType IS NOT NULL AND PlayType NOT IN ('KICK OFF', 'TIMEOUT', 'NO PLAY', 'EXTRA POINT',
+    'TWO-POINT CONVERSION', 'CLOCK STOP', 'PENALTY', 'EXCEPTION')
+),
+pk AS (SELECT gameId, quarter, gameClock,
+              CAST(gameId AS VARCHAR) || '-' || CAST(quarter AS VARCHAR) || '-' || gameClock AS jid FROM plays),
+pj AS (SELECT *, CAST(GameId AS VARCHAR) || '-' || CAST(Quarter AS VARCHAR) || '-' || GameClock2 AS jid FROM playable),
+games_all AS (SELECT GameId AS gameId FROM pbp UNION SELECT gameId FROM plays),
+f AS (SELECT GameId AS gameId, count(*) AS feed_rows FROM pbp GROUP BY 1),
+pl AS (SELECT GameId AS gameId, count(*) AS playable_rows,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM pk WHERE pk.jid = pj.jid)) AS unlinked
+       FROM pj GROUP BY 1),
+lk AS (SELECT GameId AS gameId, count(*) AS linked_rows FROM linked GROUP BY 1),
+pp AS (SELECT gameId, count(*) AS plays,
+              count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM pj WHERE pj.jid = pk.jid)) AS without_feed,
+              count(*) FILTER (WHERE (SELECT count(*) FROM pk p2 WHERE p2.gameId = pk.gameId
+                                      AND p2.quarter = pk.quarter AND p2.gameClock = pk.gameClock) > 1) AS shared
+       FROM pk GROUP BY 1)
+SELECT g.gameId,
+  coalesce(f.feed_rows, 0)::BIGINT AS feed_rows, coalesce(pl.playable_rows, 0)::BIGINT AS playable_rows,
+  coalesce(lk.linked_rows, 0)::BIGINT AS linked_rows, coalesce(pl.unlinked, 0)::BIGINT AS unlinked_playable_rows,
+  coalesce(pp.plays, 0)::BIGINT AS plays, coalesce(pp.without_feed, 0)::BIGINT AS plays_without_feed,
+  coalesce(pp.shared, 0)::BIGINT AS shared_clock_plays
+FROM games_all g LEFT JOIN f USING (gameId) LEFT JOIN pl USING (gameId) LEFT JOIN lk USING (gameId)
+LEFT JOIN pp USING (gameId)"""

@@ -1,0 +1,34 @@
+"""A scored stand-in table built from the shared embedding vectors, for exercising metrics.
+
+Each vector with a label in 0..9 and ten leading values becomes a scored row:
+the softmax of its first ten values is the class probability, the largest
+entry the prediction, and even ids form the training part.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playframe.operators.metrics import argmax_prediction
+
+N_CLASSES = 10
+
+
+def embedding_scores(embeddings: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """(vec_id, split, label, prediction, probability) from ``embeddings``."""
+    head = F.slice(F.col("embedding"), 1, n_classes)
+    usable = embeddings.where(
+        F.col("label").between(0, n_classes - 1)
+        & (F.size(F.filter(head, lambda x: x.isNotNull())) == n_classes))
+    e = F.transform(head, lambda x: x.cast("double"))
+    shifted = usable.select("vec_id", "label", e.alias("_e")).withColumn("_m", F.array_max("_e"))
+    exps = F.transform(F.col("_e"), lambda x: F.exp(x - F.col("_m")))
+    probs = shifted.withColumn("_x", exps).withColumn(
+        "probability", F.transform(F.col("_x"), lambda x: x / F.aggregate(F.col("_x"), F.lit(0.0), lambda a, b: a + b)))
+    return probs.select(
+        "vec_id",
+        F.when(F.col("vec_id") % 2 == 0, "train").otherwise("test").alias("split"),
+        F.col("label").cast("int").alias("label"),
+        argmax_prediction().alias("prediction"),
+        "probability")
