@@ -287,7 +287,7 @@ _ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in (
 _RUN = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
-def anya_sql(carry: str, base_ctes: str = LINKED_FEED_SQL, base: str = "linked_next") -> str:
+def anya_sql(carry: str, base_ctes: str = LINKED_FEED_SQL, base: str = "linked_next", keep_all: bool = False) -> str:
     """Reference SQL for running ANY/A over the relation ``base`` defined in ``base_ctes``."""
     # One row number per game fixes a single order for every window, as the Spark job does.
     off = f"PARTITION BY GameId, OffenseTeam ORDER BY seq {_RUN}"
@@ -316,7 +316,7 @@ s AS (
     sum(IsPass) OVER ({off}) AS ANYA_PASS_ATTEMPTS
   FROM y
 )
-SELECT GameId, playId, OffenseTeam, DefenseTeam, PlayType,
+SELECT {"* EXCLUDE (seq, ANYA_PASSING_YARDS, ANYA_SACK_YARDS, ANYA_SACKS, ANYA_TD_SUM, ANYA_IT_SUM, ANYA_PASS_ATTEMPTS" + (", pr, sr)" if carry != "team" else ")") if keep_all else "GameId, playId, OffenseTeam, DefenseTeam, PlayType"},
   CAST(ANYA_PASSING_YARDS AS BIGINT) AS ANYA_PASSING_YARDS, CAST(ANYA_SACK_YARDS AS BIGINT) AS ANYA_SACK_YARDS,
   CAST(ANYA_SACKS AS BIGINT) AS ANYA_SACKS, CAST(ANYA_TD_SUM AS BIGINT) AS ANYA_TD_SUM,
   CAST(ANYA_IT_SUM AS BIGINT) AS ANYA_IT_SUM, CAST(ANYA_PASS_ATTEMPTS AS BIGINT) AS ANYA_PASS_ATTEMPTS,
