@@ -194,29 +194,68 @@ def sample_variances(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return wide.select(rows.alias("r")).select("r.*")
 
 
+def _co_moments(pdf_iter, d: int, shifts: list[float]):
+    """Per Arrow batch: pairwise-deletion co-moments of the shifted columns, as flat arrays."""
+    import numpy as np
+    import pandas as pd
+
+    n = np.zeros((d, d)); sx = np.zeros((d, d)); sxx = np.zeros((d, d)); sxy = np.zeros((d, d))
+    shift = np.asarray(shifts, dtype=float)
+    for pdf in pdf_iter:
+        x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
+        m = (~np.isnan(x)).astype(float)
+        x = np.where(m > 0, x, 0.0)
+        n += m.T @ m
+        sx += x.T @ m          # [a, b] = sum of x_a over rows where a and b are present
+        sxx += (x * x).T @ m
+        sxy += x.T @ x
+    yield pd.DataFrame({"k": list(range(4 * d * d)),
+                        "v": np.concatenate([n.ravel(), sx.ravel(), sxx.ravel(), sxy.ravel()])})
+
+
 def pairwise_correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_a, column_b, r): Pearson r over rows where both are non-null, for every pair
-    with ``column_b`` before ``column_a``; null with fewer than two rows or a constant side."""
+    with ``column_b`` before ``column_a``; null with fewer than two rows or a constant side.
+
+    One pass finds per-column shifts (the means), a second builds the shifted
+    co-moment matrices inside each partition with numpy (rows x columns^2
+    work, Arrow batches) and sums the partial matrices by a shuffle of
+    ``4 * columns^2`` cells per partition.  Only the summed matrices reach the
+    driver.
+    """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    pairs = [(a, b) for b, a in combinations(columns, 2)]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x = F.col(f"`{a}`").cast("double")
-        y = F.col(f"`{b}`").cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.corr(F.when(both, x), F.when(both, y)).alias(f"_r{i}"),
-                 F.count(F.when(both, 1)).alias(f"_n{i}"),
-                 F.stddev_pop(F.when(both, x)).alias(f"_sx{i}"),
-                 F.stddev_pop(F.when(both, y)).alias(f"_sy{i}")]
-    wide = df.agg(*aggs)
-    def r_of(i: int) -> Column:
-        r = F.col(f"_r{i}")
-        ok = (F.col(f"_n{i}") >= 2) & (F.col(f"_sx{i}") > 0) & (F.col(f"_sy{i}") > 0) & ~F.isnan(r)
-        return F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r_of(i).alias("r"))
-        for i, (a, b) in enumerate(pairs)]))
-    return wide.select(rows.alias("p")).select("p.*")
+    d = len(columns)
+    spark = df.sparkSession
+    if d < 2:
+        return spark.createDataFrame([], "column_a string, column_b string, r double")
+    dtypes = {f.name: f.dataType for f in df.schema.fields}
+    values = df.select(*[_clean(c, dtypes[c]).alias(f"c{i}") for i, c in enumerate(columns)])
+    means = values.agg(*[F.avg(f"c{i}").alias(f"m{i}") for i in range(d)]).first()
+    shifts = [float(means[f"m{i}"]) if means[f"m{i}"] is not None else 0.0 for i in range(d)]
+    partial = values.mapInPandas(lambda it: _co_moments(it, d, shifts), "k int, v double")
+    cells = dict(partial.groupBy("k").agg(F.sum("v").alias("v")).collect())
+    import math as _m
+
+    def cell(block: int, a: int, b: int) -> float:
+        return cells.get(block * d * d + a * d + b, 0.0)
+
+    rows = []
+    for a in range(d):
+        for b in range(a):
+            n = cell(0, a, b)
+            r = None
+            if n >= 2:
+                sa, sb = cell(1, a, b), cell(1, b, a)
+                saa, sbb, sab = cell(2, a, b), cell(2, b, a), cell(3, a, b)
+                va = saa - sa * sa / n
+                vb = sbb - sb * sb / n
+                cov = sab - sa * sb / n
+                scale_a = max(abs(saa), 1e-300)
+                scale_b = max(abs(sbb), 1e-300)
+                if va > 1e-12 * scale_a and vb > 1e-12 * scale_b:
+                    r = max(-1.0, min(1.0, cov / _m.sqrt(va * vb)))
+            rows.append((columns[a], columns[b], r))
+    return spark.createDataFrame(rows, "column_a string, column_b string, r double")
 
 
 def _discretised(df: DataFrame, columns: Sequence[str], bins: int) -> tuple[DataFrame, list[str]]:

@@ -93,3 +93,37 @@ def ingest_plays(raw: DataFrame, quarantine_path: str | None = None) -> DataFram
                       quarantine_path)
     valid = checked.where(F.col("_reason").isNull())
     return valid.select(*_typed(valid, schemas.PLAYS))
+
+
+# ---------------------------------------------------------------------------
+# Jobs over a folder of input tables
+# ---------------------------------------------------------------------------
+
+def job_ingest_games(spark, data_dir: str) -> DataFrame:
+    from playframe.session import work_path
+    from playframe.sources.tables import read_table
+
+    raw = read_table(spark, data_dir, "games")
+    return ingest_games(raw, quarantine_path=work_path(spark, "games_quarantine"))
+
+
+def job_ingest_plays(spark, data_dir: str) -> DataFrame:
+    from playframe.session import work_path
+    from playframe.sources.tables import read_table
+
+    raw = read_table(spark, data_dir, "plays")
+    return ingest_plays(raw, quarantine_path=work_path(spark, "plays_quarantine"))
+
+
+INGEST_GAMES_SQL = """SELECT * REPLACE (CASE WHEN regexp_full_match(gameDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                             THEN CAST(TRY_STRPTIME(gameDate, '%m/%d/%Y') AS DATE) END AS gameDate)
+FROM games
+WHERE gameId IS NOT NULL
+  AND regexp_full_match(gameDate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+  AND TRY_STRPTIME(gameDate, '%m/%d/%Y') IS NOT NULL"""
+
+INGEST_PLAYS_SQL = """SELECT * EXCLUDE (key_count) FROM (
+  SELECT *, count(*) OVER (PARTITION BY gameId, playId) AS key_count FROM plays)
+WHERE gameId IS NOT NULL AND playId IS NOT NULL AND quarter BETWEEN 1 AND 5
+  AND regexp_full_match(gameClock, '(0[0-9]|1[0-5]):[0-5][0-9]') AND gameClock <= '15:00'
+  AND key_count = 1"""

@@ -33,7 +33,8 @@ def scan_csv(spark: SparkSession, path, ddl: str, null_value: str | None = "NA")
     in another order still lands in the right columns; declared columns missing
     from a file come back null.  ``null_value`` is the file's null token.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     raw = reader.csv(path)

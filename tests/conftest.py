@@ -67,7 +67,10 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits) + 0.0
+        if math.isinf(v):
+            return v
+        # Compare to `digits` decimals, or 9 significant digits for large magnitudes.
+        return float(f"{v:.9g}") if abs(v) >= 1000 else round(v, digits) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "toArray"):
