@@ -49,13 +49,12 @@ def _wider(a: T.DataType, b: T.DataType) -> T.DataType:
         return b
     if isinstance(b, T.NullType):
         return a
-    ranks = [i for i, t in enumerate(_NUMERIC_RANK) if isinstance(a, t)], \
-        [i for i, t in enumerate(_NUMERIC_RANK) if isinstance(b, t)]
-    if ranks[0] and ranks[1]:
-        hi = max(ranks[0][0], ranks[1][0])
-        if hi >= 4 or max(ranks[0][0], ranks[1][0]) == 3 and min(ranks[0][0], ranks[1][0]) >= 4:
+    ra = [i for i, t in enumerate(_NUMERIC_RANK) if isinstance(a, t)]
+    rb = [i for i, t in enumerate(_NUMERIC_RANK) if isinstance(b, t)]
+    if ra and rb:
+        if max(ra[0], rb[0]) >= 4:  # any floating side
             return T.DoubleType()
-        return _NUMERIC_RANK[hi]()
+        return _NUMERIC_RANK[max(ra[0], rb[0])]()
     return T.StringType()  # text wins over numbers and any other mismatch
 
 

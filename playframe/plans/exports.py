@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from playframe.sources import schemas
 from playframe.sources.sinks import write_csv
-from playframe.sources.tables import read_table, scan_csv
+from playframe.sources.tables import read_table
 
 
 def export_csv_roundtrip(spark: SparkSession, df: DataFrame, path: str, ddl: str) -> DataFrame:
     """Write ``df`` as a folder of header CSV files and read it back with ``ddl``."""
+    from playframe.sources.sinks import read_csv
+
     write_csv(df, path)
-    return scan_csv(spark, path, ddl, null_value=None)
+    return read_csv(spark, path, ddl)
 
 
 def preview_rows(table: DataFrame, n: int = 200) -> DataFrame:

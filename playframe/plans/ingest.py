@@ -21,7 +21,8 @@ def _typed(df: DataFrame, ddl: str, overrides: dict[str, Column] | None = None)
     out = []
     for part in ddl.split(","):
         name, dtype = part.strip().split(None, 1)
-        out.append(overrides.get(name, F.col(f"`{name}`").cast(dtype)).alias(name))
+        source = F.col(f"`{name}`") if name in df.columns else F.lit(None)
+        out.append(overrides.get(name, source.cast(dtype)).alias(name))
     return out
 
 

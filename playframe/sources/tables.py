@@ -26,7 +26,8 @@ def read_table(spark: SparkSession, directory: str, name: str, ddl: str | None =
     return df.select(*schemas.column_names(ddl))
 
 
-def scan_csv(spark: SparkSession, path, ddl: str, null_value: str | None = "NA") -> DataFrame:
+def scan_csv(spark: SparkSession, path, ddl: str, null_value: str | None = "NA",
+             empty_value: str | None = None) -> DataFrame:
     """Scan header CSV files and cast each declared column, matched by header name.
 
     Every field is read as text first, so a file whose header lists the columns
@@ -37,6 +38,8 @@ def scan_csv(spark: SparkSession, path, ddl: str, null_value: str | None = "NA")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    if empty_value is not None:
+        reader = reader.option("emptyValue", empty_value)
     raw = reader.csv(path)
     present = set(raw.columns)
     cols = []
