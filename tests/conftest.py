@@ -45,9 +45,10 @@ def sf_tiny() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(data_root(), "..", "odd") if False else os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    candidate = os.path.join(data_root(), "odd")
-    return candidate if os.path.isdir(candidate) else path
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables")
+    return path
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
