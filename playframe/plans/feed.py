@@ -369,3 +369,20 @@ SELECT g.gameId,
   coalesce(pp.shared, 0)::BIGINT AS shared_clock_plays
 FROM games_all g LEFT JOIN f USING (gameId) LEFT JOIN pl USING (gameId) LEFT JOIN lk USING (gameId)
 LEFT JOIN pp USING (gameId)"""
+
+
+def team_game_anya(pbp: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per game and offence: the ANY/A components after the offence's last linked play
+    (team carry), i.e. the game totals an offence finished with."""
+    linked = link_feed_to_plays(pbp, plays)
+    rows = with_running_anya(linked, carry="team")
+    position = F.struct(F.col("playId"), F.col("ANYA_PASS_ATTEMPTS"), F.col("ANYA_TD_SUM"), F.col("ANYA_IT_SUM"))
+    return rows.groupBy("GameId", "OffenseTeam").agg(
+        F.count(F.lit(1)).alias("plays"),
+        *[F.max_by(F.col(c), position).alias(c) for c in ("ANYA_PASSING_YARDS", "ANYA_TD_SUM", "ANYA_IT_SUM",
+                                                          "ANYA_PASS_ATTEMPTS", "ANYA")])
+
+
+def job_team_game_anya(spark, data_dir: str) -> DataFrame:
+    pbp, plays = _inputs(spark, data_dir, "pbp", "plays")
+    return team_game_anya(pbp, plays)

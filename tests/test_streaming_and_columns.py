@@ -67,3 +67,18 @@ def test_column_helpers(spark):
     row = spark.createDataFrame([("9/8/2030", 1, None)], "d string, q int, n int").select(
         parse_month_day_year("d").alias("d"), concat_key("q", "q").alias("k"), concat_key("q", "n").alias("kn")).first()
     assert str(row.d) == "2030-09-08" and row.k == "1-1" and row.kn is None
+
+
+def test_fetch_venue_weather_with_local_fetcher(spark):
+    from playframe.plans.marts import daily_weather
+    from playframe.sources.weather import fetch_venue_weather
+
+    venues = spark.createDataFrame([("AAA", "X", 1, 40.0, -70.0)], "Team string, City string, Closed int, Lat double, Lon double")
+
+    def fetch(lat, lon, start, end, variables):
+        # Made-up answer standing in for a weather service response.
+        return {"latitude": lat, "longitude": lon, **{v: [1.0, 2.0] for v in variables}}
+
+    payloads = fetch_venue_weather(venues, fetch, "2030-09-01", "2030-09-02")
+    days = daily_weather(payloads).orderBy("gameDate").collect()
+    assert [str(d.gameDate) for d in days] == ["2030-09-01", "2030-09-02"] and days[1].rain_sum == 2.0
