@@ -292,20 +292,22 @@ def mutual_information(df: DataFrame, targets: Sequence[str], exclude: Sequence[
     """(target, feature, mutual_information) in nats for every target and every other column.
 
     Numbers fall in ``bins`` equal-width bins over their range, null is a value
-    of its own.  Rows are unpivoted to (target, feature, x, y) and counted with
-    a partial (map-side) aggregation; the per-pair sums run on the small table
-    of joint counts.
+    of its own.  Rows are unpivoted once to (feature, x, target values...) and
+    counted with a partial (map-side) aggregation; the per-target joint counts
+    and the sums run on that small table of counts.
     """
+    from pyspark.sql import Window
+
     columns = [c for c in df.columns if c not in exclude]
     disc, _ = _discretised(df, columns, bins)
-    features = columns
-    pairs = [(t, f) for t in targets for f in features if f != t]
-    exploded = disc.select(F.explode(F.array(*[
-        F.struct(F.lit(t).alias("target"), F.lit(f).alias("feature"),
-                 F.col(f"`{f}`").alias("x"), F.col(f"`{t}`").alias("y"))
-        for t, f in pairs])).alias("p")).select("p.*")
-    joint = exploded.groupBy("target", "feature", "x", "y").agg(F.count(F.lit(1)).alias("n_xy"))
-    from pyspark.sql import Window
+    tnames = [f"_t{i}" for i in range(len(targets))]
+    exploded = disc.select(*[F.col(f"`{t}`").alias(n) for t, n in zip(targets, tnames)], F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").alias("x")) for f in columns])).alias("p"))
+    joint_all = exploded.groupBy("p.feature", "p.x", *tnames).agg(F.count(F.lit(1)).alias("n_all"))
+    per_target = joint_all.select("feature", "x", "n_all", F.explode(F.array(*[
+        F.struct(F.lit(t).alias("target"), F.col(n).alias("y")) for t, n in zip(targets, tnames)])).alias("t"))
+    joint = (per_target.where(F.col("t.target") != F.col("feature"))
+             .groupBy("t.target", "feature", "x", "t.y").agg(F.sum("n_all").alias("n_xy")))
     pair = Window.partitionBy("target", "feature")
     joint = (joint
              .withColumn("n", F.sum("n_xy").over(pair))
