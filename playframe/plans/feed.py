@@ -73,17 +73,30 @@ def with_next_play(df: DataFrame, game: str = "GameId", play: str = "playId",
             .drop("_play_kind"))
 
 
-def link_feed_to_plays(pbp: DataFrame, plays: DataFrame) -> DataFrame:
+def link_feed_to_plays(pbp: DataFrame, plays: DataFrame, ties: str = "all") -> DataFrame:
     """Feed rows with the official ``playId`` of every play sharing their game clock.
 
-    An inner equi-join on ``joinId``: unmatched feed rows vanish, and repeated
-    feed rows or shared clocks produce one row per pair.  Adds ``GameClock``,
+    An inner equi-join on ``joinId``: unmatched feed rows vanish, and with
+    ``ties="all"`` repeated feed rows or shared clocks produce one row per
+    pair.  ``ties="ordinal"`` instead pairs the k-th feed row of a clock with
+    the k-th play of that clock (plays by ``playId``, feed rows by their
+    content), so a shared clock links one-to-one.  Adds ``GameClock``,
     ``joinId``, ``playId`` and ``NextPlay``.
     """
     feed = with_clock_key(playable_feed(pbp))
     keys = (plays.select(plays_clock_key(plays).alias("_play_join_id"), F.col("playId"))
             .where(F.col("_play_join_id").isNotNull()))
-    linked = feed.join(keys, feed["joinId"] == keys["_play_join_id"], "inner").drop("_play_join_id")
+    if ties == "ordinal":
+        feed_cols = feed.columns
+        feed = feed.withColumn("_k", F.row_number().over(
+            Window.partitionBy("joinId").orderBy(F.xxhash64(*[F.col(c) for c in feed_cols]))))
+        keys = keys.withColumn("_kp", F.row_number().over(Window.partitionBy("_play_join_id").orderBy("playId")))
+        cond = (feed["joinId"] == keys["_play_join_id"]) & (feed["_k"] == keys["_kp"])
+        linked = feed.join(keys, cond, "inner").drop("_play_join_id", "_k", "_kp")
+    elif ties == "all":
+        linked = feed.join(keys, feed["joinId"] == keys["_play_join_id"], "inner").drop("_play_join_id")
+    else:
+        raise ValueError("ties must be 'all' or 'ordinal'")
     return with_next_play(linked)
 
 

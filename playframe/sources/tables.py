@@ -55,3 +55,12 @@ def _typed_fields(ddl: str) -> list[tuple[str, str]]:
         name, dtype = part.strip().split(None, 1)
         out.append((name, dtype))
     return out
+
+
+def scan_weekly_files(spark: SparkSession, paths: list[str], ddl: str, null_value: str | None = "NA") -> DataFrame:
+    """Scan one CSV file per week as one table, with ``week`` taken from each file's name
+    (the last number in it, as in ``tracking_week_3.csv``)."""
+    reader_df = scan_csv(spark, paths, ddl, null_value)
+    name = F.col("_metadata.file_name")
+    week = F.regexp_extract(name, r"(\d+)(?!.*\d)", 1).cast("int")
+    return reader_df.withColumn("week", week)

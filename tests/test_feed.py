@@ -89,3 +89,25 @@ def test_approx_median_rank_bound(spark, sf_small):
     assert row.n == len(values)
     ranks = [i + 1 for i, v in enumerate(values) if v == row.anya_median]
     assert any(abs(r - row.n / 2) <= 0.01 * row.n + 1 for r in ranks)
+
+
+def test_ordinal_ties_pair_one_to_one(spark):
+    pbp = spark.createDataFrame([(1, 1, 10, 0, "A", "B", "RUSH", 1, 0, 0, 0, 0),
+                                 (1, 1, 10, 0, "A", "B", "PASS", 5, 1, 0, 0, 0)], FEED_DDL)
+    plays = spark.createDataFrame([(1, 5, 1, "10:00"), (1, 6, 1, "10:00")],
+                                  "gameId long, playId long, quarter int, gameClock string")
+    linked = feed.link_feed_to_plays(pbp, plays, ties="ordinal").collect()
+    assert len(linked) == 2 and sorted(r.playId for r in linked) == [5, 6]
+
+
+def test_weekly_csv_scan_takes_week_from_file_name(spark, tmp_path):
+    from playframe.sources.tables import scan_weekly_files
+
+    paths = []
+    for week in (1, 2):
+        path = tmp_path / f"tracking_week_{week}.csv"
+        path.write_text("frameId,gameId\n1,10\n2,NA\n")
+        paths.append(str(path))
+    df = scan_weekly_files(spark, paths, "gameId BIGINT, frameId INT")
+    rows = sorted((r.week, r.frameId, r.gameId) for r in df.collect())
+    assert rows == [(1, 1, 10), (1, 2, None), (2, 1, 10), (2, 2, None)]
