@@ -98,6 +98,14 @@ def blocks(bounds: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def text_ranges(column: pa.Array | pa.ChunkedArray,
+                limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of whole texts: first text, end of the block, bytes, and offsets of the texts there."""
+    data, bounds = text_buffer(column)
+    for first, last in blocks(bounds, limit):
+        yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
+
+
 class Words:
     """The words of a block of texts: byte spans, owning text and one fingerprint for each."""
 
@@ -131,6 +139,5 @@ class Words:
 
 def word_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
     """Blocks of whole texts with their words: first text, end of the block, words."""
-    data, bounds = text_buffer(column)
-    for first, last in blocks(bounds, limit):
-        yield first, last, Words(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+    for first, last, data, bounds in text_ranges(column, limit):
+        yield first, last, Words(data, bounds)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from playframe.llm.buffers import blocks, mix, text_buffer
+from playframe.llm.buffers import mix, text_ranges
 
 RUN_FIELDS = "mark long, span long, doc long, start int, size int"
 
@@ -67,9 +67,8 @@ UnitsOf = Callable[[np.ndarray, np.ndarray], Units]
 
 
 def unit_blocks(column: pa.Array, units: UnitsOf) -> Iterator[tuple[int, int, Units]]:
-    data, bounds = text_buffer(column)
-    for first, last in blocks(bounds):
-        yield first, last, units(data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first])
+    for first, last, data, bounds in text_ranges(column):
+        yield first, last, units(data, bounds)
 
 
 def run_starts(changes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
