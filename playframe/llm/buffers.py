@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 BLOCK_BYTES = 1 << 19
 
@@ -141,3 +143,8 @@ def word_blocks(column: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) ->
     """Blocks of whole texts with their words: first text, end of the block, words."""
     for first, last, data, bounds in text_ranges(column, limit):
         yield first, last, Words(data, bounds)
+
+
+def row_schema(docs: DataFrame, fields: str) -> StructType:
+    """Schema of whole rows of `docs` as the struct `row`, followed by `fields`."""
+    return StructType([StructField("row", docs.schema), *StructType.fromDDL(fields).fields])

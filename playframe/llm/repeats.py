@@ -24,9 +24,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from playframe.llm.buffers import mix, text_ranges
+from playframe.llm.buffers import mix, row_schema, text_ranges
 
 RUN_FIELDS = "mark long, span long, doc long, start int, size int"
 
@@ -224,5 +223,5 @@ def cut_texts(docs: DataFrame, key: str, text: str, places: DataFrame, units: Un
                     "row": row.slice(first, last - first), "kept": block.cut(removed), "units": pa.array(np.diff(bounds)),
                     "removed": pa.array(each(removed)), "stretches": pa.array(each(opens))})
 
-    rest = StructType.fromDDL(f"kept {kind}, units long, removed long, stretches long")
-    return with_places(docs, key, places).mapInArrow(run, StructType([StructField("row", docs.schema), *rest.fields]))
+    fields = f"kept {kind}, units long, removed long, stretches long"
+    return with_places(docs, key, places).mapInArrow(run, row_schema(docs, fields))

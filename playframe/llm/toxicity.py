@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.llm.buffers import Words, mix, text_buffer, text_ranges
+from playframe.llm.buffers import Words, mix, row_schema, text_ranges
 
 TRAINING_TEXTS = 1500
 LANDMARKS = 400
@@ -275,7 +275,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
             yield pa.RecordBatch.from_arrays([row, pa.array(scores)], names=["row", "score"])
 
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.mapInArrow(run, rows.schema.add("score", "double"))
+    return rows.mapInArrow(run, row_schema(docs, "score double"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
