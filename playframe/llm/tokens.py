@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from playframe.llm.buffers import blocks, text_buffer
 
-REMEMBERED_CHUNKS = 300_000
+REMEMBERED_CHUNKS = 600_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -39,27 +39,38 @@ class ChunkEncoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self._model = Tokenizer.from_file(path)
+        self._model, self._letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
         self._model.encode_special_tokens = True
+        # A space and letters are one match of the split pattern, so it need not be searched.
+        self._letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._stops = dict(zip(",.", self._encode([",", "."])))
         # Two generations: what the current one asks for again outlives the older one.
         self._known: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._model.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str], model=None) -> list[bytes]:
+        found = (model or self._model).encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
     def _learn(self, chunks: set[str]) -> None:
         if len(self._known) > REMEMBERED_CHUNKS:
             self._older, self._known = self._known, {}
         new = chunks.difference(self._known)
-        seen = new.intersection(self._older)
+        seen = {x for x in new if x in self._older}
         self._known.update((x, self._older[x]) for x in seen)
         new -= seen
-        plain = [x for x in new if x and not x[0].isspace()]
+        # Letters and a stop after them are separate matches: both are encoded apart.
+        stopped = [x for x in new if x[-1:] in (",", ".") and x[:-1].isalpha()]
+        new.difference_update(stopped)
+        new.update(x for x in (x[:-1] for x in stopped) if x not in self._known)
+        words = [x for x in new if x.isalpha()]
+        plain = [x for x in new if x and not x.isalpha() and not x[0].isspace()]
         self._known.update(dict.fromkeys(new))
+        self._known.update(zip(words, self._encode([f" {x}" for x in words], self._letters)))
         self._known.update(zip(plain, self._encode([f" {x}" for x in plain])))
+        self._known.update((x, self._known[x[:-1]] + self._stops[x[-1]]) for x in stopped)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         heads, tails = [], []
@@ -68,14 +79,12 @@ class ChunkEncoder:
             heads.append(head)
             tails.append(tail)
         self._learn(set().union(*tails))
-        out, whole = [], []
-        for k, (head, tail) in enumerate(zip(self._encode(heads), tails)):
-            ids = list(map(self._known.__getitem__, tail))
-            if None in ids:
-                whole.append(k)
-            out.append(head if None in ids else head + b"".join(ids))
-        for k, ids in zip(whole, self._encode([texts[k] for k in whole])):
-            out[k] = ids
+        out = []
+        for text, head, tail in zip(texts, self._encode(heads), tails):
+            try:
+                out.append(head + b"".join(map(self._known.__getitem__, tail)))
+            except TypeError:  # None: white space stands beside a cut
+                out += self._encode([text])
         return out
 
 
@@ -100,7 +109,7 @@ def token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def small_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of text."""
     for batch in batches:
         _, bounds = text_buffer(batch.column(text))
