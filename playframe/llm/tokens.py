@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from playframe.llm.buffers import blocks, text_buffer
 
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 250_000
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -109,7 +109,7 @@ def token_bytes(path: str) -> list[bytes]:
     return table
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+def small_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of text."""
     for batch in batches:
         _, bounds = text_buffer(batch.column(text))
