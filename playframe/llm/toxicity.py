@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from playframe.llm.buffers import Words, mix, row_schema, text_ranges
 
-TRAINING_TEXTS = 1500
+TRAINING_TEXTS = 1000
 LANDMARKS = 400
 CLEAN_WORDS = 12_000
 ROUNDS = 5
