@@ -102,8 +102,9 @@ def draw_by_importance(docs: DataFrame, target: DataFrame, key: str = "doc_id",
     empty.  Rows with equal or null keys are drawn one by one.
     """
     raw, wanted = _gram_counts(docs, text, buckets), _gram_counts(target, text, buckets)
-    ratio = np.log((wanted + 1) / (wanted.sum() + buckets)) - np.log((raw + 1) / (raw.sum() + buckets))
-    ratio = ratio if wanted.any() else np.zeros(buckets)
+    # The target model leans on the raw one where its texts say little, so that no texts mean no preference.
+    common = (raw + 1) / (raw.sum() + buckets)
+    ratio = np.log((wanted / common + buckets) / (wanted.sum() + buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

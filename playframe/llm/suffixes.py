@@ -68,7 +68,8 @@ class TextBytes(Units):
 def multikey_order(columns: list[np.ndarray]) -> np.ndarray:
     """Order of rows by several columns; each column is looked at only for rows that tie on those before it."""
     order = np.argsort(columns[0], kind="quicksort")
-    new = np.ones(len(order), dtype=bool)
+    new = np.zeros(len(order), dtype=bool)
+    new[:1] = True
     for known, column in zip(columns, columns[1:]):
         sorted_ = known[order]
         new[1:] |= sorted_[1:] != sorted_[:-1]
