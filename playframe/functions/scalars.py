@@ -35,7 +35,7 @@ def parse_month_day_year(col: Column | str) -> Column:
     of rolling over or failing the job.
     """
     text = F.col(col) if isinstance(col, str) else col
-    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+    pattern = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
     iso = F.concat(
         F.regexp_extract(text, pattern, 3), F.lit("-"),
         F.lpad(F.regexp_extract(text, pattern, 1), 2, "0"), F.lit("-"),

@@ -62,7 +62,7 @@ def ingest_games(raw: DataFrame, quarantine_path: str | None = None) -> DataFram
 
 
 # The latest legal game clock: a quarter lasts fifteen minutes.
-CLOCK_PATTERN = r"^(0\d|1[0-5]):[0-5]\d$"
+CLOCK_PATTERN = r"^(0\d|1[0-5]):[0-5]\d\z"
 
 
 def validate_plays(raw: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ def tracking_stream(spark: SparkSession, landing: str, files_per_batch: int = 1)
 
 
 def with_week(frames: DataFrame, games: DataFrame) -> DataFrame:
-    """Frames with ``week`` of their game (null for an unknown game); games is a small static table."""
+    """Frames with ``week`` of their game (null for an unknown game)."""
     weeks = games.select(F.col("gameId").alias("_wk_game"), F.col("week").cast("int").alias("week"))
-    return (frames.join(F.broadcast(weeks), F.col("gameId") == F.col("_wk_game"), "left")
+    return (frames.join(weeks, F.col("gameId") == F.col("_wk_game"), "left")
             .select(*schemas.column_names(schemas.TRACKING), "week"))
 
 
