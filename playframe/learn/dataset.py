@@ -71,8 +71,14 @@ def build_model_table(plays: DataFrame, labels: DataFrame, splits: DataFrame, tr
     return ModelTable(rows, names, prepared, classes)
 
 
-def play_type_table(spark: SparkSession, data_dir: str, split: str = "holdout") -> ModelTable:
+def labelled_plays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The plays and their play-type labels; the labels are written once, as many steps read them."""
     plays = read_table(spark, data_dir, "plays")
     pbp = read_table(spark, data_dir, "pbp")
-    labels = play_type_labels(plays, link_feed_to_plays(pbp, plays))
+    checkpoint_dir(spark)
+    return plays, play_type_labels(plays, link_feed_to_plays(pbp, plays)).checkpoint()
+
+
+def play_type_table(spark: SparkSession, data_dir: str, split: str = "holdout") -> ModelTable:
+    plays, labels = labelled_plays(spark, data_dir)
     return build_model_table(plays, labels, split_rows(plays, labels, split))

@@ -54,8 +54,9 @@ def stratified_split(df: DataFrame, keys: Sequence[str], label: str, test_share:
 
     The test part holds ``ceil(test_share * n)`` rows, each class within one
     row of its share.  With ``validation_share``, the test part of each class is
-    cut again: its last ``round(validation_share * t)`` rows in hash order
-    become 'validation'.
+    cut again: its first ``round(validation_share * t)`` rows in hash order
+    become 'validation'.  :func:`holdout_split` with the same seed tests on the first
+    rows too, so what it trains on holds next to no validation rows.
     """
     counts = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
     quotas = stratified_quotas(counts, test_share)
@@ -63,14 +64,14 @@ def stratified_split(df: DataFrame, keys: Sequence[str], label: str, test_share:
     rows = []
     for k, t in quotas.items():
         v = int(math.floor(validation_share * t + 0.5)) if validation_share is not None else 0
-        rows.append((k, t, t - v))
-    quota_df = spark.createDataFrame(rows, f"_label {df.schema[label].dataType.simpleString()}, _t bigint, _tt bigint")
+        rows.append((k, t, v))
+    quota_df = spark.createDataFrame(rows, f"_label {df.schema[label].dataType.simpleString()}, _t bigint, _v bigint")
     ranked = _hash_ranked(df, keys, seed, [label], rows_per_bucket)
     # One row per class: a bounded table.
     joined = ranked.join(F.broadcast(quota_df), ranked[label].eqNullSafe(quota_df["_label"]), "left")
     split = (F.when(F.col("_rank") >= F.col("_t"), "train")
-             .when(F.col("_rank") < F.col("_tt"), "test").otherwise("validation"))
-    return joined.withColumn("split", split).drop("_rank", "_label", "_t", "_tt")
+             .when(F.col("_rank") < F.col("_v"), "validation").otherwise("test"))
+    return joined.withColumn("split", split).drop("_rank", "_label", "_t", "_v")
 
 
 def stratified_folds(df: DataFrame, label: str, order: Sequence[str], k: int = 5,

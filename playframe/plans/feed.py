@@ -108,7 +108,8 @@ def _anya_order(df: DataFrame) -> list[Column]:
     return keys + [F.xxhash64(*[F.col(c) for c in df.columns])]
 
 
-def with_running_anya(linked: DataFrame, carry: str = "global", rows_per_bucket: int = 1_000_000) -> DataFrame:
+def with_running_anya(linked: DataFrame, carry: str = "global", rows_per_bucket: int = 1_000_000,
+                      order_out: str | None = None) -> DataFrame:
     """Append the six running ANY/A components and ANY/A itself to linked feed rows.
 
     Rows are ordered by game and play, then play type, yards and offence.  Sums
@@ -124,7 +125,8 @@ def with_running_anya(linked: DataFrame, carry: str = "global", rows_per_bucket:
 
     The first window numbers rows inside each game; every later window orders
     by that number alone and is partitioned by game (or a refinement of it),
-    so the whole computation needs one exchange on ``GameId``.
+    so the whole computation needs one exchange on ``GameId``.  ``order_out``
+    names a column for that number.
     """
     if carry not in ("global", "team"):
         raise ValueError("carry must be 'global' or 'team'")
@@ -154,7 +156,8 @@ def with_running_anya(linked: DataFrame, carry: str = "global", rows_per_bucket:
     numerator = (F.col("ANYA_PASSING_YARDS") + TOUCHDOWN_YARDS * F.col("ANYA_TD_SUM")
                  - INTERCEPTION_YARDS * F.col("ANYA_IT_SUM") - F.col("ANYA_SACK_YARDS"))
     denominator = F.col("ANYA_PASS_ATTEMPTS") + F.col("ANYA_SACKS")
-    return df.withColumn("ANYA", guarded_ratio(numerator, denominator, ANYA_DEFAULT)).drop("_seq")
+    out = df.withColumn("ANYA", guarded_ratio(numerator, denominator, ANYA_DEFAULT))
+    return out.withColumnRenamed("_seq", order_out) if order_out else out.drop("_seq")
 
 
 ANYA_OUTPUT = ["GameId", "playId", "OffenseTeam", "DefenseTeam", "PlayType", *ANYA_COLUMNS]
@@ -388,11 +391,10 @@ def team_game_anya(pbp: DataFrame, plays: DataFrame) -> DataFrame:
     """Per game and offence: the ANY/A components after the offence's last linked play
     (team carry), i.e. the game totals an offence finished with."""
     linked = link_feed_to_plays(pbp, plays)
-    rows = with_running_anya(linked, carry="team")
-    position = F.struct(F.col("playId"), F.col("ANYA_PASS_ATTEMPTS"), F.col("ANYA_TD_SUM"), F.col("ANYA_IT_SUM"))
+    rows = with_running_anya(linked, carry="team", order_out="_position")
     return rows.groupBy("GameId", "OffenseTeam").agg(
         F.count(F.lit(1)).alias("plays"),
-        *[F.max_by(F.col(c), position).alias(c) for c in ("ANYA_PASSING_YARDS", "ANYA_TD_SUM", "ANYA_IT_SUM",
+        *[F.max_by(F.col(c), F.col("_position")).alias(c) for c in ("ANYA_PASSING_YARDS", "ANYA_TD_SUM", "ANYA_IT_SUM",
                                                           "ANYA_PASS_ATTEMPTS", "ANYA")])
 
 

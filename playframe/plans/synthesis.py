@@ -9,35 +9,37 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.learn.dataset import KEYS, assemble, play_type_table
+from playframe.learn.dataset import KEYS, assemble, build_model_table, labelled_plays, split_rows
 from playframe.learn.synthetic import (GaussianCopula, column_shapes, diagnostic, fit_copula, long_to_wide,
                                        pair_trends)
 from playframe.operators.metrics import confusion_matrix
 from playframe.plans.features import column_metadata, prepared_plays
-from playframe.plans.feed import link_feed_to_plays, play_type_labels
 from playframe.plans.modelling import fit_play_type_logistic
 from playframe.session import work_path
 from playframe.sources.sinks import write_parquet
-from playframe.sources.tables import read_table
 
 SYNTHETIC_ROWS = 5000
 
 
-def real_features(spark: SparkSession, data_dir: str, with_label: bool) -> tuple[DataFrame, list[str], dict]:
-    """Prepared plays (optionally with the play-type class as a categorical 'label'), the
+def with_metadata(wide: DataFrame, names: list[str], labels: DataFrame | None) -> tuple[DataFrame, list[str], dict]:
+    """Prepared plays (with ``labels``, also the play-type class as a categorical 'label'), the
     feature names and their sdtypes."""
-    plays = read_table(spark, data_dir, "plays")
-    wide, prepared = prepared_plays(plays)
-    features = list(prepared.feature_names)
-    if with_label:
-        pbp = read_table(spark, data_dir, "pbp")
-        labels = play_type_labels(plays, link_feed_to_plays(pbp, plays))
+    features = list(names)
+    if labels is not None:
         wide = wide.join(labels.select(*KEYS, F.col("label").cast("double")), KEYS)
+    wide = wide.checkpoint()
     meta = {r["column_name"]: r["sdtype"] for r in column_metadata(wide, features).collect()}
-    if with_label:
+    if labels is not None:
         features.append("label")
         meta["label"] = "categorical"
-    return wide.checkpoint(), features, meta
+    return wide, features, meta
+
+
+def real_features(spark: SparkSession, data_dir: str, with_label: bool) -> tuple[DataFrame, list[str], dict]:
+    """All plays, prepared as a whole."""
+    plays, labels = labelled_plays(spark, data_dir)
+    wide, prepared = prepared_plays(plays)
+    return with_metadata(wide, prepared.feature_names, labels if with_label else None)
 
 
 def job_copula_synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,11 @@ def job_copula_synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_copula(model: GaussianCopula, spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(json.dumps(asdict(model)),)], "model string").write.mode("overwrite").json(path)
+    spark.createDataFrame([(json.dumps(asdict(model)),)], "model string").write.json(path)
+
+
+def load_copula(spark: SparkSession, path: str) -> GaussianCopula:
+    return GaussianCopula(**json.loads(spark.read.json(path).first()["model"]))
 
 
 def job_synthesize_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +71,12 @@ def job_synthesize_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def job_evaluate_on_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = play_type_table(spark, data_dir, "holdout")
+    """Confusion of the play-type model on synthetic rows, drawn from plays prepared as the model's own rows are."""
+    plays, labels = labelled_plays(spark, data_dir)
+    table = build_model_table(plays, labels, split_rows(plays, labels, "holdout"))
     model = fit_play_type_logistic(table)
-    real, features, meta = real_features(spark, data_dir, with_label=True)
-    copula = fit_copula(real, features, meta)
-    synthetic = long_to_wide(copula.sample(spark, SYNTHETIC_ROWS, seed=0), "row_id", features)
-    cols = [F.coalesce(F.col(f"`{f}`"), F.lit(0.0)).alias(f) if f in features else F.lit(0.0).alias(f)
-            for f in table.feature_names]
-    rows = assemble(synthetic.select("row_id", F.col("label").cast("int").alias("label"), *cols),
-                    table.feature_names, ["row_id", "label"])
-    scored = model.transform(rows)
-    return confusion_matrix(scored, classes=table.classes).select("label", "prediction", "share")
+    real, features, meta = with_metadata(table.prepared.transform(plays, keep=KEYS), table.feature_names, labels)
+    synthetic = long_to_wide(fit_copula(real, features, meta).sample(spark, SYNTHETIC_ROWS, seed=0), "row_id", features)
+    rows = assemble(synthetic.withColumn("label", F.col("label").cast("int")), table.feature_names,
+                    ["row_id", "label"])
+    return confusion_matrix(model.transform(rows), classes=table.classes).select("label", "prediction", "share")

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playframe.learn import classifiers as clf
+from playframe.learn.boosting import fit_boosted_trees
 from playframe.learn.clustering import elbow, fit_kmeans
 from playframe.learn.dataset import assemble
 from playframe.learn.neighbors import knn_predict
@@ -137,7 +138,7 @@ def planted(spark):
     lambda tr, cl: clf.fit_random_forest(tr, cl, trees=20),
     lambda tr, cl: clf.fit_kernel_svm(tr, cl, components=100),
     lambda tr, cl: clf.fit_adaboost(tr, cl, rounds=10),
-    lambda tr, cl: clf.fit_boosted_trees(tr, cl, rounds=8, learning_rate=0.3, min_child_weight=1.0),
+    lambda tr, cl: fit_boosted_trees(tr, cl, rounds=8, learning_rate=0.3, min_child_weight=1.0),
 ], ids=["logistic", "forest", "kernel", "samme", "boosting"])
 def test_models_learn_planted_signal(spark, planted, fit):
     train = planted.where("k % 5 != 0")
@@ -153,7 +154,7 @@ def test_models_learn_planted_signal(spark, planted, fit):
 
 def test_boosting_curve_and_early_stop(spark, planted):
     train = planted.where("k % 5 != 0")
-    model = clf.fit_boosted_trees(train, [0, 1, 2], rounds=6, learning_rate=0.3, min_child_weight=1.0,
+    model = fit_boosted_trees(train, [0, 1, 2], rounds=6, learning_rate=0.3, min_child_weight=1.0,
                                   validation=planted.where("k % 5 = 0"), early_stopping=True)
     train_curve = [v for s, _, v in model.curve if s == "train"]
     assert all(b <= a + 1e-9 for a, b in zip(train_curve, train_curve[1:]))
@@ -204,3 +205,40 @@ def test_copula_validity_and_correlation(spark):
     assert min(shapes.values()) >= 0.95
     r_syn = syn.stat.corr("x", "y")
     assert abs(r_syn - np.corrcoef(x, y)[0, 1]) < 0.15
+
+
+def test_staged_probabilities_match_the_fitted_models(spark, planted):
+    model = fit_boosted_trees(planted, [0, 1, 2], rounds=5, learning_rate=0.3, min_child_weight=1, subsample=1.0)
+    own = planted
+    for j, binary in enumerate(model.models):
+        own = binary.copy().setProbabilityCol(f"p{j}").setRawPredictionCol(f"r{j}").setPredictionCol(f"c{j}").transform(own)
+    rows = {r.k: np.array([r[f"p{j}"][1] for j in range(3)]) for r in own.collect()}
+    for r in model.transform(planted).collect():
+        assert np.allclose(r.probability, rows[r.k] / rows[r.k].sum())
+
+
+def test_boosting_few_rows_has_no_splits_and_a_falling_curve(spark, planted):
+    few = planted.where("k < 50")
+    model = fit_boosted_trees(few, [0, 1, 2], validation=planted.where("k >= 50"), rounds=20)
+    assert all(values.shape == (20, 1) for values in model.outputs)
+    train = [v for name, _, v in model.curve if name == "train"]
+    assert len(model.curve) == 40 and all(b <= a + 1e-9 for a, b in zip(train, train[1:]))
+
+
+def test_validation_rows_are_not_trained_on(spark):
+    df = spark.range(2000).select(F.col("id").alias("k"), (F.col("id") % 7 == 0).cast("int").alias("label"))
+    validation = stratified_split(df, ["k"], "label", 0.25, 42, validation_share=0.25).where("split = 'validation'")
+    train = holdout_split(df, ["k"], 0.2, 42).where("split = 'train'")
+    assert validation.join(train, "k").count() <= 0.02 * validation.count()
+
+
+def test_knn_ties_of_long_vectors_and_short_vectors(spark):
+    rows = [(i, i % 3, [200.0 + i % 5, -150.0 + i // 5 % 5, 90.0]) for i in range(200)]
+    train = spark.createDataFrame(rows, "k long, label int, _v array<double>")
+    test = spark.createDataFrame([(0, [202.0, -148.0, 90.0]), (1, [201.5, -149.5, 90.0]), (2, [203.0])],
+                                 "k long, _v array<double>")
+    got = {r.k: r.prediction for r in knn_predict(train, test, ["k"], ["k"], k=5, cells=9).collect()}
+    for q in test.collect():
+        near = sorted(rows, key=lambda t: (math.sqrt(sum((a - b) ** 2 for a, b in zip(t[2], q._v))), t[0]))[:5]
+        labels = [t[1] for t in near]
+        assert got[q.k] == min(set(labels), key=lambda v: (-labels.count(v), v))
