@@ -111,3 +111,18 @@ def test_weekly_csv_scan_takes_week_from_file_name(spark, tmp_path):
     df = scan_weekly_files(spark, paths, "gameId BIGINT, frameId INT")
     rows = sorted((r.week, r.frameId, r.gameId) for r in df.collect())
     assert rows == [(1, 1, 10), (1, 2, None), (2, 1, 10), (2, 2, None)]
+
+
+def test_game_totals_with_a_repeated_sack(spark, sf_small):
+    """Both copies of a sack share play, attempts and scores; the later one holds the game's total."""
+    pbp, plays = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("pbp", "plays"))
+    last = feed.with_running_anya(feed.link_feed_to_plays(pbp, plays), "team").where("IsSack = 1").orderBy(
+        "GameId", "playId").first()
+    sack = pbp.where((pbp.GameId == last.GameId) & (pbp.Quarter == last.Quarter) & (pbp.Minute == last.Minute)
+                     & (pbp.Second == last.Second))
+    upto = plays.where((plays.gameId == last.GameId) & (plays.playId <= last.playId))
+    rows = pbp.union(sack).union(sack)
+    totals = feed.team_game_anya(rows, upto).where(f"OffenseTeam = '{last.OffenseTeam}'").first()
+    running = feed.running_anya(rows, upto, "team").where(f"OffenseTeam = '{last.OffenseTeam}'")
+    deepest = running.orderBy("playId", "ANYA_SACKS", ascending=False).first()
+    assert totals.ANYA == deepest.ANYA
