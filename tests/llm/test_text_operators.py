@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playframe.llm import suffix_tree
 from playframe.llm.components import components
 from playframe.llm.importance import draw_by_importance, kth_highest
 from playframe.llm.metric_tree import highest_products
@@ -166,6 +167,20 @@ def test_suffix_tree_learns_what_follows(spark):
         assert r["score"] > 0.5 * r["base_score"]
 
 
+def test_suffix_tree_keeps_rare_and_long_contexts(spark, monkeypatch):
+    rnd = random.Random(9)  # invented words; the last one depends on the word five before it
+    fill = lambda: " ".join(f"w{rnd.randrange(20000)}" for _ in range(300))
+    rows = [(k, fill()) for k in range(400)]
+    rows += [(1000 + k, f"{'north' if k % 2 else 'south'} road to the hill {'snow' if k % 2 else 'sand'}") for k in range(20)]
+    rows += [(2000, "north road to the hill snow"), (2001, "north road to the hill sand")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in score_texts(frame, F.col("doc_id") < 2000).collect()}
+    assert found[2000] > found[2001] + 1
+    monkeypatch.setattr(suffix_tree, "FREQUENT", 0.01)
+    joined = {r["doc_id"]: r["score"] for r in score_texts(frame, F.col("doc_id") < 2000).collect()}
+    assert joined == pytest.approx(found)
+
+
 def test_highest_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (700, 6))
