@@ -24,7 +24,7 @@ from playframe.session import work_path
 
 REPEAT_WINDOW = 5
 CORE = 0.75
-TAIL = 1e-5
+TAIL = 1e-3
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Natural spread of each statistic: what varies less is no evidence.
 FLOORS = (0.15, 0.7, 0.7, 0.7)
@@ -145,7 +145,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text",
     A text fails the fixed limits with fewer than 10 words or with more than a
     fifth of its words in repeated stretches; those texts take no part in the
     fits.  Others are kept unless their distance is beyond what one normal
-    vector in 100,000 reaches.  Null is a language or source of its own; a null
+    vector in 1,000 reaches.  Null is a language or source of its own; a null
     text has no words.  Rows with equal or null keys are judged one by one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

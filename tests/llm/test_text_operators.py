@@ -205,6 +205,13 @@ def test_quality_statistics_and_outliers(spark, none):
     assert judge_quality(none).count() == 0
 
 
+def test_quality_rules_agree_with_labels(spark, sf_small):
+    docs, labels = (spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_quality(docs).where("NOT base_failed").join(labels, "doc_id").select("quality", "kept").collect()
+    assert all(r["kept"] for r in judged if r["quality"] == 1)
+    assert np.mean([r["kept"] for r in judged if r["quality"] == 0]) < 0.1
+
+
 def test_importance_prefers_the_target(spark, docs):
     rnd = random.Random(6)
     rows = [(k, " ".join(rnd.choices(["sun", "moon", "sea"] if k % 4 else ["@@", "##", "!!"], k=60))) for k in range(200)]
