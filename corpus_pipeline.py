@@ -37,10 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without passages of 20 words or more that an earlier place has too."""
-    kept = remove_repeated_passages(docs)
+    """All documents, without passages of 20 words or more that an earlier place has too; the rest stays as written."""
+    kept = remove_repeated_passages(docs, joined=False)
     changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    value = lambda c: F.when(F.col("removed") > 0, changed[c]).otherwise(F.col("row")[c]) if c in changed else F.col("row")[c]
+    return kept.select(*(value(c).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -135,17 +135,38 @@ class PassageWords(Units):
         change[words.start[kept]] += 1
         change[ends] -= 1
         stays = np.cumsum(change[:-1], dtype=np.int8).astype(bool)
-        offsets = np.concatenate([[0], np.cumsum(stays)])[words.bounds].astype(np.int32)
-        return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[stays]))
+        return _texts(data, words.bounds, stays)
 
 
-def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+class SpacedWords(PassageWords):
+    """The same words, cut out of the text as it is written."""
+
+    def cut(self, removed: np.ndarray) -> pa.Array:
+        """The text without the removed stretches and one space after each; all else stays as it is."""
+        words = self.words
+        fresh = np.ones(len(words) + 1, dtype=bool)
+        fresh[1:-1] = (words.text[1:] != words.text[:-1]) | (removed[1:] != removed[:-1])
+        start, end = words.start[removed & fresh[:-1]], words.end[removed & fresh[1:]]
+        limit = words.bounds[words.text[removed & fresh[1:]] + 1]
+        end = end + ((end < limit) & (words.data[np.minimum(end, len(words.data) - 1)] == 32))
+        change = np.zeros(len(words.data) + 1, dtype=np.int8)
+        change[start] += 1
+        change[end] -= 1
+        return _texts(words.data, words.bounds, np.cumsum(change[:-1], dtype=np.int8) == 0)
+
+
+def _texts(data: np.ndarray, bounds: np.ndarray, stays: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(stays)])[bounds].astype(np.int32)
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[stays]))
+
+
+def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", joined: bool = True) -> DataFrame:
     """Remove each word covered by 20 consecutive words that also start earlier.
 
     Earlier is in a text with a smaller key (an integer), or before in the same
     text; repeats are judged on the input.  Returns each row of `docs` as the
-    struct `row`, with `kept` (the remaining words joined by one space),
-    `units` (words), `removed` (words removed) and `stretches`.  A null text
+    struct `row`, with `kept` (the remaining words joined by one space or, unless
+    `joined`, the text as written but for the removed words), `units` (words), `removed` (words removed) and `stretches`.  A null text
     has no words.  Rows with a null key keep all words and count for no other
     row.  Rows that share a key are taken for one text: they don't repeat each
     other.
@@ -154,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     table = work_path(spark, "passages")
     judged_runs(run_rows(docs, key, text, PassageWords)).write.parquet(table)
     places = repeated_places(docs, key, text, spark.read.parquet(table), PassageWords)
-    return cut_texts(docs, key, text, places, PassageWords, "string")
+    return cut_texts(docs, key, text, places, PassageWords if joined else SpacedWords, "string")
 
 
 def passage_digests(spark: SparkSession, data_dir: str) -> DataFrame:

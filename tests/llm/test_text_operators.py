@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playframe.llm import suffix_tree
 from playframe.llm.components import components
 from playframe.llm.importance import draw_by_importance, kth_highest
@@ -74,6 +75,15 @@ def test_repeated_passages_match_plain_removal(docs, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_texts_keep_their_layout_without_repeated_passages(spark):
+    passage = "\n".join(f"line {k}" for k in range(12))
+    texts = [f"Title\n\n  {passage}\n", f"An é\tindented\n    start {passage} and\n\nend ", passage, None, " a\n\n b "]
+    rows = [(k, t, len(t or "")) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert found == {0: texts[0], 1: "An é\tindented\n    start and\n\nend ", 2: "", 3: None, 4: texts[4]}
+
+
 def test_repeated_strings_match_plain_removal(docs, none):
     found = {r["row"]["doc_id"]: r for r in remove_repeated_strings(docs).collect()}
     for key, (kept, units, removed) in without_repeats(list, 100).items():
