@@ -109,11 +109,14 @@ def text_ranges(column: pa.Array | pa.ChunkedArray,
 
 
 class Words:
-    """The words of a block of texts: byte spans, owning text and one fingerprint for each."""
+    """The words of a block of texts: byte spans, owning text and one fingerprint for each.
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    `in_word` tells for each byte whether it belongs to a word.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = _IN_WORD):
         self.data, self.bounds = data, bounds
-        inside = _IN_WORD[data]
+        inside = in_word[data]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         edges = bounds[:-1][bounds[:-1] < len(data)]
