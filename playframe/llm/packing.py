@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playframe.llm.tokens import chunk_encoder, small_slices, tokenizer_file
+from playframe.llm.tokens import rank_encoder, small_slices, tokenizer_file
 from playframe.session import work_path
 
 SEQUENCE_LENGTH = 2048
@@ -30,7 +30,7 @@ def _encoded(docs: DataFrame, key: str, text: str, path: str | None, end_id: int
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = chunk_encoder(tokenizer_file(path))
+        encoder = rank_encoder(tokenizer_file(path))
         partition, before = TaskContext.get().partitionId(), 0
         for part in small_slices(batches, "text"):
             ids = [x + end for x in encoder.encode([x or "" for x in part.column("text").to_pylist()])]

@@ -13,6 +13,7 @@ A text where white space stands beside such a space is encoded in one go.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -109,6 +110,41 @@ def token_bytes(path: str) -> list[bytes]:
     return table
 
 
+#: How a byte-level vocabulary splits texts before merging bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_SPACE = 50_000
+
+
+class RankEncoder:
+    """The same token ids as `ChunkEncoder` from the tiktoken library, which merges bytes by the ids themselves.
+
+    Fits vocabularies whose ids follow the order of their merges.  Its pattern
+    search can't pass very long stretches of white space; texts with such a
+    stretch are left to the tokenizers library.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        special = {t.content for t in Tokenizer.from_file(path).get_added_tokens_decoder().values() if t.special}
+        ranks = {b: k for k, b in enumerate(token_bytes(path)) if b and b.decode(errors="replace") not in special}
+        self._path = path
+        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self._stretch = re.compile(rf"\s{{{LONG_SPACE}}}")
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        return [chunk_encoder(self._path).encode([x])[0] if len(x) > LONG_SPACE and self._stretch.search(x)
+                else array("I", self._encode(x)).tobytes() for x in texts]
+
+
+@lru_cache(maxsize=2)
+def rank_encoder(path: str) -> RankEncoder:
+    """The encoder of this worker process."""
+    return RankEncoder(path)
+
+
 def small_slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about `limit` bytes of text."""
     for batch in batches:
