@@ -11,11 +11,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playframe.learn import classifiers as clf
-from playframe.learn.boosting import fit_boosted_trees
+from playframe.learn.boosting import boost, fit_boosted_trees
 from playframe.learn.clustering import elbow, fit_kmeans
 from playframe.learn.dataset import assemble
+from playframe.learn.histograms import fit_bins
+from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
 from playframe.learn.neighbors import knn_predict
 from playframe.learn.prepare import FeaturePreparer
+from playframe.learn.stumps import boost_stumps, fit_adaboost
 from playframe.learn.synthetic import column_shapes, diagnostic, fit_copula, long_to_wide
 from playframe.operators import metrics, stats
 from playframe.operators.ranking import exact_rank, hash_bucket, uniform_hash
@@ -136,8 +139,8 @@ def planted(spark):
 @pytest.mark.parametrize("fit", [
     lambda tr, cl: clf.fit_logistic(tr, cl, C=1.0),
     lambda tr, cl: clf.fit_random_forest(tr, cl, trees=20),
-    lambda tr, cl: clf.fit_kernel_svm(tr, cl, components=100),
-    lambda tr, cl: clf.fit_adaboost(tr, cl, rounds=10),
+    lambda tr, cl: fit_kernel_svm(tr, cl, components=100),
+    lambda tr, cl: fit_adaboost(tr, cl, rounds=10),
     lambda tr, cl: fit_boosted_trees(tr, cl, rounds=8, learning_rate=0.3, min_child_weight=1.0),
 ], ids=["logistic", "forest", "kernel", "samme", "boosting"])
 def test_models_learn_planted_signal(spark, planted, fit):
@@ -207,20 +210,106 @@ def test_copula_validity_and_correlation(spark):
     assert abs(r_syn - np.corrcoef(x, y)[0, 1]) < 0.15
 
 
-def test_staged_probabilities_match_the_fitted_models(spark, planted):
-    model = fit_boosted_trees(planted, [0, 1, 2], rounds=5, learning_rate=0.3, min_child_weight=1, subsample=1.0)
-    own = planted
-    for j, binary in enumerate(model.models):
-        own = binary.copy().setProbabilityCol(f"p{j}").setRawPredictionCol(f"r{j}").setPredictionCol(f"c{j}").transform(own)
-    rows = {r.k: np.array([r[f"p{j}"][1] for j in range(3)]) for r in own.collect()}
-    for r in model.transform(planted).collect():
-        assert np.allclose(r.probability, rows[r.k] / rows[r.k].sum())
+def log_loss(rows, classes=3):
+    return -np.mean([math.log(min(max(r.probability[r.label], 1e-15), 1 - 1e-15)) for r in rows])
+
+
+def test_curve_is_the_loss_of_the_model(spark, planted):
+    train, test = planted.where("k % 5 != 0"), planted.where("k % 5 = 0")
+    model = fit_boosted_trees(train, [0, 1, 2], rounds=10, learning_rate=0.3, min_child_weight=1, validation=test)
+    last = {name: loss for name, _, loss in model.curve}
+    assert last["train"] == pytest.approx(log_loss(model.transform(train).collect()))
+    assert last["validation"] == pytest.approx(log_loss(model.transform(test).collect()))
+    stopped = fit_boosted_trees(train, [0, 1, 2], rounds=60, learning_rate=1.0, min_child_weight=1, validation=test,
+                                early_stopping=True)
+    curve = [loss for name, _, loss in stopped.curve if name == "validation"]
+    assert stopped.best_round == len(curve) - 1 and curve[-1] >= curve[-2]
+    assert all(b < a for a, b in zip(curve[:-1], curve[1:-1]))
+    assert log_loss(stopped.transform(test).collect()) == pytest.approx(curve[-2])
+
+
+def test_first_cut_gains_most(spark):
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 12, size=(300, 4)).astype(float)
+    y = ((x[:, 2] > 6) ^ (rng.random(300) < 0.2)).astype(int)
+    frame = spark.createDataFrame([(int(b), a.tolist()) for a, b in zip(x, y)], "label int, x array<double>")
+    model = fit_boosted_trees(frame.select("label", array_to_vector("x").alias("features")), [0, 1], rounds=1, max_depth=1,
+                              learning_rate=1.0, subsample=1.0, colsample=1.0, min_child_weight=5, min_split_gain=0)
+    slope, bend = 0.5 - (y == 0), np.full(300, 0.5)
+    part = lambda rows: slope[rows].sum() ** 2 / (bend[rows].sum() + 1)
+    gains = {(f, c): part(x[:, f] <= c) + part(x[:, f] > c) for f in range(4) for c in range(11)}
+    feature, cut = max(gains, key=gains.get)
+    code = model.trees.cut[0, 0, 0] - model.bins.start[feature]
+    assert model.trees.feature[0, 0, 0] == feature and model.bins.cuts[feature][code] == cut
+    left = x[:, feature] <= cut
+    assert model.trees.value[0, 0, 1:3] == pytest.approx([-slope[rows].sum() / (bend[rows].sum() + 1) for rows in (left, ~left)])
+
+
+@pytest.fixture(scope="module")
+def folds(spark, planted):
+    """Three models on the same rows, each without another third of the rows."""
+    part = lambda learns: F.array(*[F.when((F.expr("k div 3 % 3") != f) == learns, F.col("label")).otherwise(-1) for f in range(3)])
+    return planted.withColumns({"learn": part(True), "score": part(False)})
+
+
+def test_models_fitted_together_equal_separate_ones(planted, folds):
+    bins = fit_bins(planted)
+    settings = dict(rounds=4, max_depth=3, learning_rate=0.3)
+    together = boost(folds, bins, [3, 3, 3], **settings)
+    stumps, share = boost_stumps(folds, bins, [3, 3, 3], rounds=8)
+    fourier = Fourier.draw(*feature_variance(planted), components=40, seed=1)
+    weights, right = fit_margins(folds, fourier, [3, 3, 3])
+    for f in range(3):
+        own = folds.withColumns({c: F.array(F.col(c)[f]) for c in ("learn", "score")})
+        assert np.allclose(boost(own, bins, [3], **settings).scores[:, :, :, 0], together.scores[:, :, :, f])
+        alone, hits = boost_stumps(own, bins, [3], rounds=8)
+        assert hits[0] == share[f] and np.allclose(alone.weight[:, 0], stumps.weight[:len(alone.weight), f])
+        assert np.allclose(fit_margins(own, fourier, [3])[0], weights[3 * f:3 * f + 3], atol=1e-3)
+    assert min(*together.scores[-1, 1, 1], *share, *right) > 0.8
+
+
+def test_stumps_match_plain_boosting(spark):
+    rng = np.random.default_rng(7)
+    x = rng.integers(0, 6, size=(200, 3)).astype(float)
+    y = (x[:, 0] + x[:, 1] + rng.integers(0, 3, 200)).astype(int) // 5
+    classes = sorted(set(y.tolist()))
+    frame = spark.createDataFrame([(int(b), a.tolist()) for a, b in zip(x, y)], "label int, x array<double>")
+    frame = frame.select("label", array_to_vector("x").alias("features"), "x")
+    model = fit_adaboost(frame, classes, rounds=6)
+    weight, votes = np.full(200, 1 / 200), np.zeros((200, len(classes)))
+    for _ in range(6):
+        best = None
+        for f in range(3):
+            for c in range(5):
+                sides = [np.bincount(y[rows], weight[rows], len(classes)) for rows in (x[:, f] <= c, x[:, f] > c)]
+                purity = sum((s ** 2).sum() / s.sum() for s in sides)
+                if best is None or purity > best[0] + 1e-12:
+                    best = purity, np.where(x[:, f] <= c, sides[0].argmax(), sides[1].argmax())
+        wrong = best[1] != y
+        error = weight[wrong].sum() / weight.sum()
+        alpha = math.log((1 - error) / error) + math.log(len(classes) - 1)
+        votes[np.arange(200), best[1]] += alpha
+        weight = weight * np.exp(alpha * wrong)
+    got = {tuple(r.x): r.probability for r in model.transform(frame).collect()}
+    assert all(np.allclose(got[tuple(a)], v / v.sum()) for a, v in zip(x, votes))
+
+
+def test_kernel_margins_are_optimal(folds, planted):
+    fourier = Fourier.draw(*feature_variance(planted), components=30, seed=2)
+    weights, _ = fit_margins(folds, fourier, [3, 3, 3])
+    rows = planted.select("label", "_v", "k").collect()
+    z, y, k = fourier.of(np.array([r._v for r in rows])), np.array([r.label for r in rows]), np.array([r.k for r in rows])
+    for t, w in enumerate(weights):
+        own, side = k // 3 % 3 != t // 3, np.where(y == t % 3, 1, -1)
+        short = np.maximum(1 - side * (z @ w), 0) * own
+        slope = -2 * (short * side) @ z + np.append(w[:-1], 0)
+        assert np.abs(slope).max() < 1e-2
 
 
 def test_boosting_few_rows_has_no_splits_and_a_falling_curve(spark, planted):
     few = planted.where("k < 50")
     model = fit_boosted_trees(few, [0, 1, 2], validation=planted.where("k >= 50"), rounds=20)
-    assert all(values.shape == (20, 1) for values in model.outputs)
+    assert model.best_round == 20 and (model.trees.feature == -1).all()
     train = [v for name, _, v in model.curve if name == "train"]
     assert len(model.curve) == 40 and all(b <= a + 1e-9 for a, b in zip(train, train[1:]))
 
