@@ -70,6 +70,9 @@ TRACKING = (
     "x DOUBLE, y DOUBLE, s DOUBLE, a DOUBLE, dis DOUBLE, o DOUBLE, dir DOUBLE, event STRING"
 )
 
+# Weekly files write shirt numbers with or without a leading '#', so they are text there.
+TRACKING_FILES = TRACKING.replace("jerseyNumber INT", "jerseyNumber STRING")
+
 VENUES = "Team STRING, City STRING, Closed INT, Lat DOUBLE, Lon DOUBLE"
 
 # The fourteen daily variables of a weather answer, in the order the service returns them.

@@ -113,6 +113,23 @@ def test_weekly_csv_scan_takes_week_from_file_name(spark, tmp_path):
     assert rows == [(1, 1, 10), (1, 2, None), (2, 1, 10), (2, 2, None)]
 
 
+def test_weekly_files_settle_columns_and_types(spark, tmp_path):
+    from playframe.sources.tables import scan_weekly_files
+
+    files = {"week_3.csv": 'gameId,jersey,yards,note\n1,12,3,"a ""b""\nc"\n2,NA,4,\n',
+             "week_12.csv": "note,extra,jersey,gameId,yards\n é ,x,#7,30000000000,2.5\n"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    paths = [str(tmp_path / name) for name in files]
+    df = scan_weekly_files(spark, paths, "gameId INT, jersey INT, yards INT, note STRING, lost DATE")
+    assert dict(df.dtypes) == {"gameId": "bigint", "jersey": "string", "yards": "double", "note": "string", "lost": "date",
+                               "week": "int"}
+    assert sorted(map(tuple, df.collect())) == [(1, "12", 3.0, 'a "b"\nc', None, 3), (2, None, 4.0, None, None, 3),
+                                                (30000000000, "#7", 2.5, " é ", None, 12)]
+    assert dict(scan_weekly_files(spark, paths[:1], "gameId INT, jersey INT").dtypes)["jersey"] == "int"
+    assert scan_weekly_files(spark, [], "gameId INT").columns == ["gameId", "week"]
+
+
 def test_game_totals_with_a_repeated_sack(spark, sf_small):
     """Both copies of a sack share play, attempts and scores; the later one holds the game's total."""
     pbp, plays = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("pbp", "plays"))
