@@ -117,8 +117,15 @@ class _Dense:
         self.weight = self.weight / norm[self.row]
         self.count = len(words)
 
-    def times(self, table: np.ndarray) -> np.ndarray:
-        return np.stack([np.bincount(self.row, self.weight * column[self.triple], self.count) for column in table], 1)
+    def products(self, others: _Dense) -> np.ndarray:
+        """The kernel of each of these words with each of the others; only triples that the others hold are laid out."""
+        held, own = np.unique(others.triple, return_inverse=True)
+        place = np.full(1 << _BITS, len(held))
+        place[held] = np.arange(len(held))
+        table = np.zeros((others.count, len(held) + 1), dtype=np.float32)
+        np.add.at(table, (others.row, own), others.weight)
+        triple = place[self.triple]
+        return np.stack([np.bincount(self.row, self.weight * column[triple], self.count) for column in table], 1)
 
     def spread(self, factors: np.ndarray) -> np.ndarray:
         """The sum of all rows, each by its factor, as one weight for each triple."""
@@ -175,11 +182,14 @@ def _first_evidence(letters: Letters, inside: np.ndarray, outside: np.ndarray) -
 class Lexicon:
     """The distinct words of labelled texts, and which text holds which."""
 
-    def __init__(self, texts: list[str]):
+    def __init__(self, texts: pa.ChunkedArray):
         known: dict[bytes, int] = {}
-        held = [{known.setdefault(w, len(known)) for w in text.encode().split()} for text in texts]
+        held = []
+        for text in texts:
+            own = {known.setdefault(w, len(known)) for w in text.as_py().encode().split()}
+            held.append(np.fromiter(own, dtype=np.int32, count=len(own)))
         self.text = np.repeat(np.arange(len(texts)), [len(x) for x in held])
-        self.word = np.fromiter((k for x in held for k in x), dtype=np.int64, count=len(self.text))
+        self.word = np.concatenate(held)
         data = np.frombuffer(b"".join(known), dtype=np.uint8)
         self.letters = Letters(data, np.cumsum([0, *map(len, known)]))  # one word is one text here
         self.size = len(known)
@@ -199,7 +209,7 @@ class Lexicon:
         return np.unique(best[value[best] > least])
 
 
-def fit_machine(texts: list[str], toxic: np.ndarray) -> Machine | None:
+def fit_machine(texts: pa.ChunkedArray, toxic: np.ndarray) -> Machine | None:
     """Fit on labelled texts; None where one of the two labels is missing.
 
     A third of the texts only sets the probabilities, so that words which
@@ -229,11 +239,9 @@ def fit_machine(texts: list[str], toxic: np.ndarray) -> Machine | None:
         often = top[np.argsort(-inside[top], kind="stable")]
         marks = np.concatenate([often[:LANDMARKS // 2], hard[:LANDMARKS // 4], spread[::len(spread) // (LANDMARKS // 4) + 1]])
         landmarks = _Dense(letters, marks)
-        table = np.zeros((len(marks), 1 << _BITS), dtype=np.float32)
-        np.add.at(table, (landmarks.row, landmarks.triple), landmarks.weight)
-        values, vectors = np.linalg.eigh(landmarks.times(table))
+        values, vectors = np.linalg.eigh(landmarks.products(landmarks))
         root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-        features = _Dense(letters, chosen).times(table) @ root
+        features = _Dense(letters, chosen).products(landmarks) @ root
         beta = _support_vectors(np.concatenate([features, np.ones((len(features), 1))], axis=1), label)
         weights = landmarks.spread(root @ beta[:-1])
         value = letters.scores(weights) + beta[-1]
@@ -251,7 +259,7 @@ def training_texts(docs: DataFrame, labels: DataFrame, limit: int, key: str, tex
         drawn = some if drawn is None else drawn.union(some)
     rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
             .join(F.broadcast(drawn), "id").where("text IS NOT NULL").orderBy("id").select("text", "label").toArrow())
-    return rows.column("text").to_pylist(), rows.column("label").to_numpy()
+    return rows.column("text"), rows.column("label").to_numpy()
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",

@@ -21,7 +21,7 @@ from playframe.llm.recompression import remove_repeated_passages
 from playframe.llm.similar import link_similar_texts
 from playframe.llm.suffix_tree import score_texts
 from playframe.llm.suffixes import multikey_order, remove_repeated_strings
-from playframe.llm.tokens import decode_tokens, encode_texts
+from playframe.llm.tokens import chunk_encoder, decode_tokens, encode_texts, rank_encoder
 from playframe.llm.toxicity import score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, removed string, row string"
@@ -84,6 +84,25 @@ def test_texts_keep_their_layout_without_repeated_passages(spark):
     assert found == {0: texts[0], 1: "An é\tindented\n    start and\n\nend ", 2: "", 3: None, 4: texts[4]}
 
 
+def test_near_duplicates_under_one_id_are_judged_by_row(spark):
+    rnd = random.Random(14)  # invented words
+    texts = [" ".join(f"w{rnd.randrange(500)}" for _ in range(60)) for _ in range(3)]
+    rows = [(1, texts[0], 5), (1, texts[0], 6), (1, texts[1], 7), (2, f"{texts[1]} end", 8), (2, texts[2], 9), (3, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, number int").coalesce(1)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["number"] for r in kept.collect()) == [0, 5, 7, 9]
+    cut = corpus_pipeline.drop_repeated_passages(spark, kept, "")  # without the column n_chars
+    assert cut.count() == 4
+
+
+def test_both_libraries_give_the_same_tokens(spark):
+    rnd = random.Random(15)
+    texts = ["".join(rnd.choices(" \n\t\x1c\u00a0\u3000ab'sé1.,🙂", k=rnd.randint(0, 25))) for _ in range(2000)]
+    texts += ["a <|endoftext|> b", " " * 60_000 + "x", "\n" * 3 + "y" * 70_000]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    assert rank_encoder(path).encode(texts) == chunk_encoder(path).encode(texts)
+
+
 def test_repeated_strings_match_plain_removal(docs, none):
     found = {r["row"]["doc_id"]: r for r in remove_repeated_strings(docs).collect()}
     for key, (kept, units, removed) in without_repeats(list, 100).items():
