@@ -31,15 +31,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the least id."""
-    others = link_similar_texts(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """Of each group of near duplicates, the row that is stored first; rows may share an id."""
+    table = work_path(spark, "numbered-rows")
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")).write.parquet(table)
+    rows = spark.read.parquet(table)
+    linked = link_similar_texts(rows.select("number", "row.text"), key="number")
+    return rows.join(linked.where("class_id <> number"), "number", "left_anti").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages of 20 words or more that an earlier place has too; the rest stays as written."""
     kept = remove_repeated_passages(docs, joined=False)
-    changed = {"text": F.col("kept"), "n_chars": F.length("kept").cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": F.col("kept")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("kept").cast(docs.schema["n_chars"].dataType)
     value = lambda c: F.when(F.col("removed") > 0, changed[c]).otherwise(F.col("row")[c]) if c in changed else F.col("row")[c]
     return kept.select(*(value(c).alias(c) for c in docs.columns))
 
