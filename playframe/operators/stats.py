@@ -33,7 +33,7 @@ def _clean(c: str, dtype: T.DataType) -> Column:
 
 
 def exact_rank_values(df: DataFrame, ranks: dict[str, list[int]], accuracy: int = 10_000,
-                      max_band: int = 100_000, max_rounds: int = 16) -> dict[str, list[float | None]]:
+                      max_band: int = 100_000) -> dict[str, list[float | None]]:
     """Values at 1-based ascending ranks among the non-null, non-NaN values of each column.
 
     Each wanted rank (adjacent ranks share one) is a unit with its own bracket
@@ -43,7 +43,8 @@ def exact_rank_values(df: DataFrame, ranks: dict[str, list[int]], accuracy: int
     values) is read grouped by value and resolved.  The others get a narrower
     bracket from approximate quantiles of their band (rank error at most
     ``band / accuracy``, widened by twice that), kept only when a counting
-    pass proves the wanted ranks remain inside.
+    pass proves the wanted ranks remain inside.  A round that narrows no bracket
+    makes the next one look closer, so every rank is found in the end.
     """
     dtypes = {f.name: f.dataType for f in df.schema.fields}
     cols = list(ranks)
@@ -76,9 +77,7 @@ def exact_rank_values(df: DataFrame, ranks: dict[str, list[int]], accuracy: int
         return cond
 
     pending = list(range(len(units)))
-    for _ in range(max_rounds):
-        if not pending:
-            break
+    while pending:
         counts = clean.agg(*[F.count(F.when(inside(u), 1)).alias(f"n{u}") for u in pending],
                            *[F.approx_count_distinct(F.when(inside(u), value(u))).alias(f"d{u}")
                              for u in pending]).first()
@@ -116,6 +115,7 @@ def exact_rank_values(df: DataFrame, ranks: dict[str, list[int]], accuracy: int
                 else F.count(F.when(band, 1))
             check_cols += [lower.alias(f"l{u}"), upper.alias(f"h{u}")]
         check = clean.agg(*check_cols).first()
+        before = dict(lo), dict(hi)
         for u in wide:
             first_rank, last_rank = units[u][1][0], units[u][1][-1]
             old_below = below[u]
@@ -124,8 +124,8 @@ def exact_rank_values(df: DataFrame, ranks: dict[str, list[int]], accuracy: int
             if new_lo[u] is not None and old_below + check[f"l{u}"] < first_rank:
                 below[u] = old_below + check[f"l{u}"]
                 lo[u] = new_lo[u]
-    if pending:
-        raise RuntimeError("exact quantile selection did not narrow; raise max_band or accuracy")
+        if before == (lo, hi):
+            accuracy *= 10
     return {c: [found[(i, k)] for k in ranks[c]] for i, c in enumerate(cols)}
 
 

@@ -113,6 +113,30 @@ def test_weekly_csv_scan_takes_week_from_file_name(spark, tmp_path):
     assert rows == [(1, 1, 10), (1, 2, None), (2, 1, 10), (2, 2, None)]
 
 
+@pytest.mark.parametrize("rows_per_bucket", [1, 7, 1_000_000])
+def test_values_carry_over_groups_of_any_number(spark, rows_per_bucket):
+    from playframe.operators.windows import forward_fill_across_groups
+
+    rows = [(None if g == 0 else g, n, float(g * 10 + n) if (g * 3 + n) % 5 == 0 else None) for g in range(12) for n in range(3)]
+    filled = forward_fill_across_groups(spark.createDataFrame(rows, "g long, n int, v double"), "g", ["n"], ["v"], ["out"],
+                                        rows_per_bucket)
+    last, want = None, []
+    for g, n, v in rows:
+        last = last if v is None else v
+        want.append((g or 0, n, last))
+    got = [(r.g or 0, r.n, r.out) for r in filled.collect()]
+    assert len(got) == len(want) and set(got) == set(want)
+
+
+def test_exact_ranks_with_narrow_bands(spark):
+    from playframe.operators.stats import exact_rank_values
+
+    frame = spark.range(3000).select((F.col("id") * 7919 % 3001).cast("double").alias("x"))
+    values = sorted(k * 7919 % 3001 for k in range(3000))
+    found = exact_rank_values(frame, {"x": [1, 1500, 1501, 3000]}, accuracy=20, max_band=10)
+    assert found["x"] == [values[0], values[1499], values[1500], values[2999]]
+
+
 def test_weekly_files_settle_columns_and_types(spark, tmp_path):
     from playframe.sources.tables import scan_weekly_files
 
