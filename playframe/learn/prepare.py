@@ -9,9 +9,9 @@ get the exact median, and the result is divided by the largest absolute
 value (``num__<name>``).
 
 Fitting makes three distributed passes (variances and ranges in one
-aggregate, medians by distributed selection, vocabularies by one distinct
-shuffle); only those statistics reach the driver.  Transforming is a single
-projection.
+aggregate, medians by distributed selection, texts by one distinct shuffle);
+only the numbers' statistics reach the driver.  The codes of texts stay in a
+written dictionary table, which transforming joins.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playframe.operators.encoding import code_of, fit_vocabularies
+from playframe.operators.encoding import encode_texts, fit_dictionary
 from playframe.operators.stats import exact_medians
 
 TEXT_TYPES = (T.StringType, T.BooleanType)
@@ -51,13 +51,14 @@ def numeric_value(col: Column, dtype: T.DataType) -> Column:
 
 @dataclass
 class PreparedFeatures:
-    """Fitted preparation: which columns stay and the statistics that transform them."""
+    """Fitted preparation: which columns stay, the statistics that transform numbers, and the path
+    of the dictionary table that codes texts."""
 
     numeric: list[str]
     medians: dict[str, float | None]
     scales: dict[str, float]
     text: list[str]
-    vocabularies: dict[str, list[str]]
+    dictionary: str
     fill_text: str = "0"
     dtypes: dict[str, str] = field(default_factory=dict)
 
@@ -69,24 +70,21 @@ class PreparedFeatures:
     def sorted_feature_names(self) -> list[str]:
         return sorted(self.feature_names)
 
-    def feature_columns(self, df: DataFrame) -> list[Column]:
-        dtypes = {f.name: f.dataType for f in df.schema.fields}
-        cols = []
-        for c in self.numeric:
-            v = F.coalesce(numeric_value(F.col(f"`{c}`"), dtypes[c]), F.lit(self.medians[c]))
-            scale = self.scales[c]
-            cols.append((v / F.lit(scale) if scale else v).cast("double").alias(f"num__{c}"))
-        for c in self.text:
-            cols.append(code_of(normalized_text(F.col(f"`{c}`"), self.fill_text),
-                                self.vocabularies[c]).cast("double").alias(f"cat__{c}"))
-        return cols
-
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Wide table: the ``keep`` columns as they are, then one column per feature.
 
         A text value unseen when fitting gets code -1.
         """
-        return df.select(*[F.col(f"`{k}`").alias(f"{k}") for k in keep], *self.feature_columns(df))
+        dtypes = {f.name: f.dataType for f in df.schema.fields}
+        numbers = []
+        for c in self.numeric:
+            v = F.coalesce(numeric_value(F.col(f"`{c}`"), dtypes[c]), F.lit(self.medians[c]))
+            scale = self.scales[c]
+            numbers.append((v / F.lit(scale) if scale else v).cast("double").alias(f"num__{c}"))
+        texts = [normalized_text(F.col(f"`{c}`"), self.fill_text).alias(f"cat__{c}") for c in self.text]
+        coded = encode_texts(df.select(*[F.col(f"`{k}`") for k in keep], *numbers, *texts), self.dictionary,
+                             {f"cat__{c}": c for c in self.text})
+        return coded.withColumns({f"cat__{c}": F.col(f"`cat__{c}`").cast("double") for c in self.text})
 
     def to_json(self) -> str:
         return json.dumps(asdict(self))
@@ -124,9 +122,8 @@ class FeaturePreparer:
         # The median lies inside the value range, so imputing cannot raise the largest magnitude.
         scales = {c: float(stats[f"_abs{numeric.index(c)}"] or 0.0) for c in kept}
         texts = df.select(*[normalized_text(F.col(f"`{c}`"), self.fill_text).alias(c) for c in text])
-        vocabularies = fit_vocabularies(texts, text)
         return PreparedFeatures(numeric=kept, medians=medians, scales=scales, text=text,
-                                vocabularies=vocabularies, fill_text=self.fill_text,
+                                dictionary=fit_dictionary(texts, text), fill_text=self.fill_text,
                                 dtypes={c: dtypes[c].simpleString() for c in numeric + text})
 
 
@@ -139,12 +136,11 @@ def encode_then_filter(df: DataFrame, variance_threshold: float = 0.8, fill_text
     """
     fields = [f for f in df.schema.fields if f.name not in exclude]
     text = [f.name for f in fields if _is_text(f.dataType)]
-    texts = df.select(*[normalized_text(F.col(f"`{c}`"), fill_text).alias(c) for c in text])
-    vocab = fit_vocabularies(texts, text)
-    coded = df.select(*[F.col(f"`{c}`") for c in exclude], *[
-        (code_of(normalized_text(F.col(f"`{f.name}`"), fill_text), vocab[f.name]).cast("double")
-         if f.name in text else numeric_value(F.col(f"`{f.name}`"), f.dataType)).alias(f.name)
-        for f in fields])
+    values = df.select(*[F.col(f"`{c}`") for c in exclude], *[
+        (normalized_text(F.col(f"`{f.name}`"), fill_text) if f.name in text
+         else numeric_value(F.col(f"`{f.name}`"), f.dataType)).alias(f.name) for f in fields])
+    coded = encode_texts(values, fit_dictionary(values, text), {c: c for c in text}).withColumns(
+        {c: F.col(f"`{c}`").cast("double") for c in text})
     names = [f.name for f in fields]
     variances = coded.agg(*[F.var_pop(F.col(f"`{c}`")).alias(f"_v{i}") for i, c in enumerate(names)]).first()
     kept = [c for i, c in enumerate(names)

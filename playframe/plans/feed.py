@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playframe.functions.scalars import concat_key, guarded_ratio, zero_pad
-from playframe.operators.encoding import code_of, fit_vocabularies
+from playframe.operators.encoding import encode_texts, fit_dictionary
 from playframe.operators.windows import forward_fill_across_groups, running, running_sum
 
 # Feed play types that are not scrimmage plays and never link to an official play.
@@ -212,8 +212,9 @@ def play_type_labels(plays: DataFrame, linked: DataFrame) -> DataFrame:
     typed = (plays.select("gameId", "playId")
              .join(per_play, (F.col("gameId") == F.col("_g")) & (F.col("playId") == F.col("_p")), "left")
              .select("gameId", "playId", F.coalesce("_type", F.lit(MISSING_LABEL)).alias("PlayType")))
-    vocab = fit_vocabularies(typed, ["PlayType"])["PlayType"]
-    return typed.withColumn("label", code_of(F.col("PlayType"), vocab))
+    coded = encode_texts(typed.withColumn("label", F.col("PlayType")), fit_dictionary(typed, ["PlayType"]),
+                         {"label": "PlayType"})
+    return coded.withColumn("label", F.col("label").cast("int"))
 
 
 # ---------------------------------------------------------------------------
