@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playframe.session import work_path
+
 ROWS_PER_BUCKET = 1_000_000
 
 
@@ -84,3 +86,24 @@ def prefix_totals(df: DataFrame, group: Sequence[str], order: str, values: Seque
     ranked = with_bucket.select("*", *[F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(f"_i_{v}") for v in values])
     joined = ranked.join(F.broadcast(offsets), [*group, "_bucket"], "left")
     return joined.select(*df.columns, *[(F.col(f"_o_{v}") + F.col(f"_i_{v}")).alias(f"{prefix}{v}") for v in values])
+
+
+def running_totals(df: DataFrame, group: Sequence[str], order: str, values: Sequence[str],
+                   prefix: str = "_upto_") -> DataFrame:
+    """Add, per value column, its total over the rows of the group up to this one in ``order``, itself included.
+
+    ``order`` must be unique within a group.  The rows are sorted into ranges of
+    (group, order) and written, so that the ranges stay as they are when an
+    executor is lost; totals of a group's earlier ranges come from a table with
+    one row per group and range.
+    """
+    path = work_path(df.sparkSession, "ranges")
+    df.repartitionByRange(*group, order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.groupBy(*group, "_range").agg(*[F.sum(v).alias(f"_s_{v}") for v in values]).select(
+        *group, "_range", *[F.coalesce(F.sum(f"_s_{v}").over(earlier), F.lit(0)).alias(f"_b_{v}") for v in values])
+    within = Window.partitionBy(*group, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.select("*", *[F.sum(v).over(within).alias(f"_w_{v}") for v in values])
+            .join(before, [*group, "_range"])
+            .select(*df.columns, *[(F.col(f"_w_{v}") + F.col(f"_b_{v}")).alias(f"{prefix}{v}") for v in values]))

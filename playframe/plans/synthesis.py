@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playframe.learn.dataset import KEYS, assemble, build_model_table, labelled_plays, split_rows
+from playframe.learn.marginals import marginal_families
 from playframe.learn.synthetic import (GaussianCopula, column_shapes, diagnostic, fit_copula, long_to_wide,
                                        pair_trends)
 from playframe.operators.metrics import confusion_matrix
 from playframe.plans.features import column_metadata, prepared_plays
 from playframe.plans.modelling import fit_play_type_logistic
-from playframe.session import work_path
+from playframe.session import checkpoint_dir, work_path
 from playframe.sources.sinks import write_parquet
+from playframe.sources.tables import read_table
 
 SYNTHETIC_ROWS = 5000
 
@@ -48,6 +50,14 @@ def job_copula_synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.sample(spark, SYNTHETIC_ROWS, seed=0)
 
 
+def job_marginal_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parametric family nearest to each numerical feature of the prepared plays, and how near all are."""
+    checkpoint_dir(spark)
+    wide, prepared = prepared_plays(read_table(spark, data_dir, "plays"))
+    wide, features, meta = with_metadata(wide, prepared.feature_names, None)
+    return marginal_families(wide, [f for f in features if meta[f] == "numerical"])
+
+
 def save_copula(model: GaussianCopula, spark: SparkSession, path: str) -> None:
     spark.createDataFrame([(json.dumps(asdict(model)),)], "model string").write.json(path)
 
