@@ -71,3 +71,10 @@ def test_board_of_models(spark, sf_tiny, monkeypatch):
 def test_nearest_plays(spark, sf_tiny, test_plays, job):
     rows = job(spark, sf_tiny).collect()
     assert {(r.gameId, r.playId) for r in rows} == test_plays and all(r.prediction is not None for r in rows)
+
+
+def test_next_play_types(spark, sf_tiny):
+    rows = selection.job_next_play_type_model(spark, sf_tiny).collect()
+    plays = {(r.gameId, r.playId) for r in read_table(spark, sf_tiny, "plays").select("gameId", "playId").collect()}
+    assert rows and {(r.gameId, r.playId) for r in rows} <= plays and len({(r.gameId, r.playId) for r in rows}) == len(rows)
+    assert all(r.label >= 0 and r.prediction >= 0 for r in rows)
