@@ -39,6 +39,16 @@ def test_tracking_ingest_resumes_without_loss_or_repeat(spark, sf_tiny, tmp_path
     assert_same_rows(got, expected.columns, [tuple(r) for r in expected.collect()])
 
 
+def test_small_tracking_files_share_a_batch(spark, sf_tiny, tmp_path):
+    tracking = read_table(spark, sf_tiny, "tracking").limit(600)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    tracking.repartition(6).write.parquet(landing)
+    query = start_tracking_ingest(spark, landing, read_table(spark, sf_tiny, "games"), out, ckpt)
+    query.awaitTermination()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [600]
+    assert read_ingested(spark, out).count() == 600
+
+
 def test_feed_stream_equals_batch_link(spark, sf_small, tmp_path):
     pbp = read_table(spark, sf_small, "pbp")
     plays = read_table(spark, sf_small, "plays")
