@@ -11,8 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playframe.learn import classifiers as clf
+from playframe.learn import clustering
 from playframe.learn.boosting import boost, fit_boosted_trees
-from playframe.learn.clustering import elbow, fit_kmeans
+from playframe.learn.clustering import elbow, elbow_curve, fit_kmeans, nearest_rows
 from playframe.learn.dataset import assemble
 from playframe.learn.histograms import fit_bins
 from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
@@ -190,6 +191,26 @@ def test_kmeans_converged_and_elbow(spark, planted):
     assert elbow([(3, 10.0), (4, 4.0), (5, 3.5), (6, 3.2)]) == 4
 
 
+def test_one_pass_serves_all_numbers_of_clusters(spark, planted, monkeypatch):
+    passes = []
+    monkeypatch.setattr(clustering, "summed", lambda *args, own=clustering.summed: passes.append(1) or own(*args))
+    alone = []
+    for k in (2, 3, 4):
+        before = len(passes)
+        cost = fit_kmeans(planted, k=k, seed=35)[1]
+        alone.append((cost, len(passes) - before))
+    before = len(passes)
+    curve = elbow_curve(planted, [2, 3, 4], seed=35)
+    assert [c for _, c, _ in curve] == pytest.approx([c for c, _ in alone])
+    assert len(passes) - before == max(n for _, n in alone)
+
+
+def test_nearest_rows_far_from_the_origin():
+    centres = np.array([[1e8, 0.0], [1e8, 1.0], [1e8, 1.0]])
+    rows = np.array([[1e8, 0.4], [1e8, 0.6], [1e8, 0.5], [1e8, 9.0]])
+    assert nearest_rows(rows, centres).tolist() == [0, 1, 0, 1]
+
+
 def test_copula_validity_and_correlation(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=800)
