@@ -17,6 +17,7 @@ from playframe.learn.clustering import elbow, elbow_curve, fit_kmeans, nearest_r
 from playframe.learn.dataset import assemble
 from playframe.learn.histograms import fit_bins
 from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
+from playframe.learn import neighbors
 from playframe.learn.neighbors import knn_predict
 from playframe.learn.prepare import FeaturePreparer
 from playframe.learn.stumps import boost_stumps, fit_adaboost
@@ -352,3 +353,23 @@ def test_knn_ties_of_long_vectors_and_short_vectors(spark):
         near = sorted(rows, key=lambda t: (math.sqrt(sum((a - b) ** 2 for a, b in zip(t[2], q._v))), t[0]))[:5]
         labels = [t[1] for t in near]
         assert got[q.k] == min(set(labels), key=lambda v: (-labels.count(v), v))
+
+
+def test_knn_exchanges_neighbours_and_not_pairs(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(3000, 8)).round(1)
+    x[::3] = x[0]
+    rows = spark.createDataFrame([(i, i % 4, v.tolist()) for i, v in enumerate(x)], "k long, label int, _v array<double>")
+    train, test = rows.where("k % 2 = 0"), rows.where("k % 2 = 1")
+    centres = x[:40]
+    _, blocks = neighbors._packed(train, ["k"], centres, 5)
+    _, queries = neighbors._packed(test, ["k"], centres)
+    assert neighbors._nearest(queries, blocks, 5).count() < 40 * len(x) / 2
+    got = {r.k: r.prediction for r in knn_predict(train, test, ["k"], ["k"], k=5).collect()}
+    assert len(got) == 1500
+    for i in range(1, 3000, 2):
+        total = np.zeros(1500)
+        for d in range(8):
+            total += (x[::2, d] - x[i, d]) ** 2
+        labels = (np.argsort(np.sqrt(total), kind="stable")[:5] * 2 % 4).tolist()
+        assert got[i] == min(set(labels), key=lambda v: (-labels.count(v), v))
