@@ -11,13 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playframe.learn import classifiers as clf
-from playframe.learn import clustering
+from playframe.learn import clustering, neighbors
 from playframe.learn.boosting import boost, fit_boosted_trees
 from playframe.learn.clustering import elbow, elbow_curve, fit_kmeans, nearest_rows
 from playframe.learn.dataset import assemble
+from playframe.learn.forest import fit_forest
 from playframe.learn.histograms import fit_bins
 from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
-from playframe.learn import neighbors
 from playframe.learn.neighbors import knn_predict
 from playframe.learn.prepare import FeaturePreparer
 from playframe.learn.stumps import boost_stumps, fit_adaboost
@@ -373,3 +373,18 @@ def test_knn_exchanges_neighbours_and_not_pairs(spark):
             total += (x[::2, d] - x[i, d]) ** 2
         labels = (np.argsort(np.sqrt(total), kind="stable")[:5] * 2 % 4).tolist()
         assert got[i] == min(set(labels), key=lambda v: (-labels.count(v), v))
+
+
+@pytest.mark.parametrize("node_rows", [10_000, 100], ids=["whole trees", "parts of trees"])
+def test_forest_grows_until_leaves_are_pure(spark, planted, node_rows):
+    rng = np.random.default_rng(5)
+    noise = spark.createDataFrame([(i, int(rng.integers(0, 2))) for i in range(600)], "k long, y int")
+    rows = planted.join(noise, "k").select("features", "y").withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    forest = fit_forest(rows, "y", 2, trees=30, seed=1, node_rows=node_rows)
+    assert forest.parts.count() == 30 if node_rows > 600 else forest.parts.count() > 150
+    for part in forest.parts.collect():
+        shares = np.frombuffer(part["shares"]).reshape(-1, 2)[np.frombuffer(part["child"], dtype=np.int64) < 0]
+        assert (shares.max(axis=1) == 1).mean() > 0.95
+    scored = rows.join(forest.probabilities(rows), "_row")
+    assert scored.count() == 600
+    assert scored.where((F.col("_prob")[1] > 0.5) == (F.col("y") == 1)).count() > 560
