@@ -11,12 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playframe.learn import classifiers as clf
-from playframe.learn import clustering, neighbors
+from playframe.learn import clustering, logistic, neighbors
 from playframe.learn.boosting import boost, fit_boosted_trees
 from playframe.learn.clustering import elbow, elbow_curve, fit_kmeans, nearest_rows
 from playframe.learn.dataset import assemble
 from playframe.learn.forest import fit_forest
-from playframe.learn.histograms import fit_bins
+from playframe.learn.histograms import fit_bins, summed
 from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
 from playframe.learn.neighbors import knn_predict
 from playframe.learn.prepare import FeaturePreparer
@@ -388,3 +388,26 @@ def test_forest_grows_until_leaves_are_pure(spark, planted, node_rows):
     scored = rows.join(forest.probabilities(rows), "_row")
     assert scored.count() == 600
     assert scored.where((F.col("_prob")[1] > 0.5) == (F.col("y") == 1)).count() > 560
+
+
+def test_logistic_models_share_passes(spark, planted, monkeypatch):
+    """Folds and settings are fitted in the same passes, and predict what separate fits do."""
+    folded = planted.withColumn("fold", (F.col("k") % 2).cast("int")).checkpoint()
+    side = lambda inside: F.array(*[F.when((F.col("fold") != f) == inside, F.col("label")).otherwise(-1) for f in (0, 1)])
+    rows = folded.select("features", side(True).alias("learn"), side(False).alias("score"))
+    passes = []
+    monkeypatch.setattr(logistic, "summed", lambda *args: passes.append(1) or summed(*args))
+    settings = [logistic.Setting(), logistic.Setting(C=0.01), logistic.Setting(C=0.05, l1_ratio=1.0)]
+    alone = []
+    for setting in settings:
+        passes.clear()
+        logistic.logistic_accuracy(rows, [3, 3], [setting])
+        alone.append(len(passes))
+    passes.clear()
+    found = logistic.logistic_accuracy(rows, [3, 3], settings)
+    assert len(passes) == max(alone)
+    for setting, shares in zip(settings, found):
+        for fold, share in enumerate(shares):
+            model = clf.fit_logistic(folded.where(F.col("fold") != fold), [0, 1, 2], setting.C, setting.l1_ratio)
+            right = model.transform(folded.where(F.col("fold") == fold)).agg(F.avg(F.expr("double(prediction = label)")))
+            assert share == pytest.approx(right.first()[0], abs=0.011)
