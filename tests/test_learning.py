@@ -19,7 +19,7 @@ from playframe.learn.forest import fit_forest
 from playframe.learn.histograms import fit_bins, summed
 from playframe.learn.kernel import Fourier, feature_variance, fit_kernel_svm, fit_margins
 from playframe.learn.neighbors import knn_predict
-from playframe.learn.prepare import FeaturePreparer
+from playframe.learn.prepare import FeaturePreparer, one_hot_columns, one_hot_levels, one_hot_matrix
 from playframe.learn.stumps import boost_stumps, fit_adaboost
 from playframe.learn.synthetic import column_shapes, diagnostic, fit_copula, long_to_wide
 from playframe.operators import metrics, stats
@@ -411,3 +411,11 @@ def test_logistic_models_share_passes(spark, planted, monkeypatch):
             model = clf.fit_logistic(folded.where(F.col("fold") != fold), [0, 1, 2], setting.C, setting.l1_ratio)
             right = model.transform(folded.where(F.col("fold") == fold)).agg(F.avg(F.expr("double(prediction = label)")))
             assert share == pytest.approx(right.first()[0], abs=0.011)
+
+
+def test_one_hot_matrix_matches_columns(spark):
+    wide = spark.createDataFrame([(0.5, 2.0, 0.0), (-1.0, 0.0, 0.0), (0.0, 7.0, 1.0)], "num__a double, cat__b double, cat__c double")
+    names = ["cat__b", "num__a", "cat__c"]
+    columns, _ = one_hot_columns(wide, names)
+    x = np.array([list(r) for r in wide.select(*names).collect()])
+    assert one_hot_matrix(x, names, one_hot_levels(wide, names)).tolist() == [list(r) for r in wide.select(*columns).collect()]
