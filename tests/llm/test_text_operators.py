@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from playframe.llm.suffix_tree import score_texts
 from playframe.llm.suffixes import multikey_order, remove_repeated_strings
 from playframe.llm.tokens import chunk_encoder, decode_tokens, encode_texts, rank_encoder
 from playframe.llm.toxicity import score_toxicity
+from playframe.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, removed string, row string"
 
@@ -210,6 +212,14 @@ def test_suffix_tree_keeps_rare_and_long_contexts(spark, monkeypatch):
     assert joined == pytest.approx(found)
 
 
+def test_suffix_tree_keeps_no_table_for_each_length(spark):
+    tables = Path(checkpoint_dir(spark).removeprefix("file:"), "tables")
+    before = set(tables.glob("string*"))
+    rows = [(k, " ".join(["one", "two", "three", "four", "five", "six", "seven"][:7 - k % 2] + ["red", "blue"][k % 3 > 0:])) for k in range(12)]
+    score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).count()
+    assert len(set(tables.glob("string*")) - before) <= 3
+
+
 def test_highest_products_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.integers(-3, 4, (700, 6))
